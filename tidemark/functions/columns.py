@@ -126,6 +126,8 @@ def to_utc_datetime(value) -> _dt.datetime | None:
     """
     if value is None:
         return None
+    if isinstance(value, int):
+        return _EPOCH + _dt.timedelta(microseconds=value)
     if isinstance(value, str):
         text = value.strip().replace("T", " ")
         if text.endswith("Z"):
@@ -141,17 +143,26 @@ def to_utc_datetime(value) -> _dt.datetime | None:
 def ts_literal(value) -> Column:
     """A TIMESTAMP literal for an instant, independent of the session time zone.
 
+    ``value`` may be epoch microseconds, ISO text (UTC unless it names a
+    zone), a date or a datetime (UTC when naive).
+
     Built from epoch microseconds, which Catalyst folds to a constant, so a
     comparison against it still reaches the Parquet reader as a pushed filter.
     """
-    moment = to_utc_datetime(value)
-    if moment is None:
+    micros = epoch_micros(value)
+    if micros is None:
         return F.lit(None).cast("timestamp")
-    delta = moment - _EPOCH
-    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     return F.timestamp_micros(F.lit(micros))
 
 
+def epoch_micros(value) -> int | None:
+    """Microseconds since the epoch of a mark given as int, text, date or datetime."""
+    if value is None or isinstance(value, int):
+        return value
+    delta = to_utc_datetime(value) - _EPOCH
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 def timestamp_cast(c: ColumnOrName, to_type: str) -> Column:
     """Cast a timestamp to text or text to a timestamp, keeping microseconds."""
     return _col(c).cast(to_type)
