@@ -283,6 +283,11 @@ def build_dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_dim_date(spark, orders=orders)
 
 
+def latest_per_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest whole row per customer id of the raw change history (NULL ids one group)."""
+    return latest_per_key(ShopSources(spark, source_dir).table("shop_customers"), "customer_id", "updated_at")
+
+
 def build_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ShopModel(spark, source_dir).fact
 
@@ -304,3 +309,4 @@ FROM (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTER
       FROM shop_orders)
 """
 FACT_ORDERS_SQL = q.with_fact("SELECT * FROM fact")
+LATEST_PER_KEY_SQL = q.latest_sql("shop_customers", ["customer_id"], "updated_at", ["name", "city"])
