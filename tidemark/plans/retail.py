@@ -8,6 +8,8 @@ whose inputs are the bronze images compute the images directly
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,21 +221,41 @@ def build_fact_orders(
     return join_header_lines(lines, orders, "order_id").select(*FACT_COLUMNS)
 
 
+@dataclass
+class ShopFrames:
+    """The six shop tables the star schema is built from, by role."""
+
+    customers: DataFrame
+    products: DataFrame
+    categories: DataFrame
+    orders: DataFrame
+    order_items: DataFrame
+    payments: DataFrame
+
+    @classmethod
+    def bronze_of(cls, sources: ShopSources) -> ShopFrames:
+        """The bronze images of the six source tables."""
+        b = sources.bronze
+        return cls(b("shop_customers"), b("shop_products"), b("shop_categories"),
+                   b("shop_orders"), b("shop_order_items"), b("shop_payments"))
+
+
 class ShopModel:
-    """Silver tables, dimensions and the fact over the bronze images of one source folder.
+    """Silver tables, dimensions and the fact over six bronze frames.
 
     Each attribute is a lazy DataFrame; nothing runs until an action.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, bronze: ShopFrames | None = None):
         self.spark = spark
-        self.sources = ShopSources(spark, source_dir)
-        b = self.sources.bronze
-        self.customers = clean_customers(b("shop_customers"))
-        self.products = clean_products(b("shop_products"), b("shop_categories"))
-        self.orders = clean_orders(b("shop_orders"))
-        self.order_items = clean_order_items(b("shop_order_items"))
-        self.payments = clean_payments(b("shop_payments"))
+        self.sources = ShopSources(spark, source_dir) if source_dir is not None else None
+        if bronze is None:
+            bronze = ShopFrames.bronze_of(self.sources)
+        self.customers = clean_customers(bronze.customers)
+        self.products = clean_products(bronze.products, bronze.categories)
+        self.orders = clean_orders(bronze.orders)
+        self.order_items = clean_order_items(bronze.order_items)
+        self.payments = clean_payments(bronze.payments)
         self.dim_customer = build_dim_customer(self.customers)
         self.dim_product = build_dim_product(self.products)
         self.fact = build_fact_orders(
@@ -244,6 +266,10 @@ class ShopModel:
         return build_dim_date(self.spark, start, end, orders=self.orders)
 
 
+def model_from_bronze(spark: SparkSession, bronze: ShopFrames) -> ShopModel:
+    return ShopModel(spark, bronze=bronze)
+
+
 # ---------------------------------------------------------------- jobs
 
 
