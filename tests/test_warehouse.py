@@ -146,3 +146,15 @@ def test_invalid_source_stops_before_any_write(spark, sf_dir, tmp_path):
     with pytest.raises(ValueError, match="shop_payments"):
         w.tiered_load(warehouse, resolver)
     assert not (tmp_path / "wh" / "bronze").exists()
+
+
+def test_replay_daily_loads(spark, sf_dir, duck):
+    assert_same_rows(w.replay_daily_loads_job(spark, sf_dir), duck, w.REPLAY_DAILY_LOADS_SQL)
+
+
+def test_replay_final_bronze_equals_one_load(spark, odd_dir, duck_odd, tmp_path):
+    root = str(tmp_path / "replay")
+    source = ShopSources(spark, odd_dir).table("shop_orders")
+    marks = w.replay_daily_loads(spark, source, "order_id", "updated_at", root)
+    assert marks.agg(F.sum("rows_loaded")).first()[0] == source.where("updated_at IS NOT NULL").count()
+    assert_same_rows(spark.read.parquet(f"{root}/bronze"), duck_odd, sqlf.bronze_sql("shop_orders"))

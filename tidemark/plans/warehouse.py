@@ -28,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.incremental import (
@@ -658,3 +658,63 @@ VALIDATE_SOURCE_SCHEMAS_SQL = _union_sql(
     "SELECT '{t}' AS source_table, true AS ok, CAST([] AS VARCHAR[]) AS missing_columns, "
     "count(*) AS row_count FROM {t}"
 )
+
+
+# ---------------------------------------------------------------- daily replay
+
+
+def replay_daily_loads(spark: SparkSession, source: DataFrame, keys, watermark_col: str, root: str) -> DataFrame:
+    """Catch bronze up as if the source had been loaded once per UTC day.
+
+    Load k pulls the rows stamped on day k (everything above the previous
+    mark and before the next midnight) and stores the running maximum as its
+    mark. All daily loads run as one job: each day's deduplicated batch is a
+    ``load_date`` partition of ``root/bronze_daily``; the per-day results,
+    including empty days between the first and last day, are stored at
+    ``root/marks``; the compacted bronze (newest row per key over all days,
+    every NULL-key row) is written to ``root/bronze``. Because later days carry
+    later watermarks, that bronze equals a single load of the whole table.
+    """
+    from tidemark.functions.columns import utc_date
+    from tidemark.operators.modeling import date_spine_between
+
+    keys = parse_keys(keys)
+    stamped = incremental_scan(source, watermark_col, None).withColumn("load_date", utc_date(watermark_col))
+    daily = dedupe_batch(stamped, [*keys, "load_date"], watermark_col)
+    daily.write.mode("errorifexists").partitionBy("load_date").parquet(f"{root}/bronze_daily")
+
+    per_day = stamped.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("rows_loaded"), F.max(watermark_col).alias("_day_max")
+    )
+    bounds = per_day.agg(F.min("load_date").alias("_lo"), F.max("load_date").alias("_hi"))
+    days = date_spine_between(bounds, F.col("_lo"), F.col("_hi"), "load_date")
+    upto = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
+    results = days.join(per_day, "load_date", "left").select(
+        "load_date",
+        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.max("_day_max").over(upto).alias("mark"),
+    )
+    results.write.mode("errorifexists").parquet(f"{root}/marks")
+
+    deltas = spark.read.parquet(f"{root}/bronze_daily").drop("load_date")
+    dedupe_batch(deltas, keys, watermark_col).write.mode("errorifexists").parquet(f"{root}/bronze")
+    return spark.read.parquet(f"{root}/marks")
+
+
+def replay_daily_loads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the orders source as one load per UTC day over its whole history."""
+    return replay_daily_loads(
+        spark, table_scan(spark, source_dir, "shop_orders"), "order_id", "updated_at",
+        new_run_dir(spark, "replay-daily"),
+    )
+
+
+REPLAY_DAILY_LOADS_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', updated_at) AS DATE) AS d, updated_at FROM shop_orders
+           WHERE updated_at IS NOT NULL),
+span AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS load_date FROM r),
+per AS (SELECT d, count(*) AS n, max(updated_at) AS mx FROM r GROUP BY d)
+SELECT s.load_date, coalesce(p.n, 0) AS rows_loaded,
+       max(p.mx) OVER (ORDER BY s.load_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mark
+FROM span s LEFT JOIN per p ON s.load_date = p.d
+"""
