@@ -28,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.incremental import (
@@ -225,11 +225,14 @@ def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int
 
     token = _token()
     batch_path = warehouse.layer_path("staging", f"{row['target_table']}/{token}")
-    batch.write.mode("errorifexists").parquet(batch_path)
+    observed = Observation(f"batch-{token}")
+    batch.observe(
+        observed,
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.unix_micros(F.col(wm).cast("timestamp"))).alias("mx"),
+    ).write.mode("errorifexists").parquet(batch_path)
+    stats = observed.get
     staged = spark.read.parquet(batch_path)
-    stats = staged.agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.unix_micros(F.col(wm).cast("timestamp"))).alias("mx")
-    ).first()
     changes = dedupe_batch(staged, keys, wm)
     if row["target_path"]:
         merged = merge_upsert(spark.read.parquet(row["target_path"]), changes, keys)
@@ -243,6 +246,19 @@ def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int
     return PendingLoad(warehouse, row, result, run_id)
 
 
+def commit_loads(warehouse: Warehouse, pending: list[PendingLoad]) -> list[LoadResult]:
+    """Commit the marks of several written loads in one control-history write."""
+    rows = []
+    for p in pending:
+        res = p.result
+        if res.rows_loaded > 0:
+            rows.append(dict(p.row, _mark_us=res.new_mark_us, target_path=res.target_path, run_id=p.run_id))
+        res.committed = True
+    if rows:
+        warehouse._write_history(rows, "tier")
+    return [p.result for p in pending]
+
+
 def incremental_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int) -> LoadResult:
     """Load one source into bronze: pull above the mark, dedupe, upsert, advance the mark."""
     return prepare_load(warehouse, row, source, run_id).commit()
@@ -262,8 +278,9 @@ def tiered_load(
     """Load every active source, lower tiers first.
 
     Tables of one tier load concurrently (``parallelism`` Spark jobs at a
-    time) and all finish before the next tier starts; a failure stops the
-    later tiers and leaves their marks. With ``validate``, every active source
+    time) and all finish before the next tier starts; the marks of the
+    tier's written loads are then committed together, in one control-history
+    write. A failure stops the later tiers and leaves their marks. With ``validate``, every active source
     is first checked against its declared schema and nothing is written if
     one fails. Inactive sources are never read. Asking for a tier with no
     active row raises ``ValueError``.
@@ -271,7 +288,7 @@ def tiered_load(
     rows = warehouse.control_rows()
     active = [r for r in rows if r["is_active"]]
     if validate:
-        report = validate_sources(warehouse.spark, active, sources)
+        report = validate_sources(warehouse.spark, active, sources, count_rows=False)
         bad = invalid_sources(report)
         if bad:
             raise ValueError(f"sources failed validation, nothing loaded: {sorted(bad)}")
@@ -283,15 +300,16 @@ def tiered_load(
             raise ValueError(f"no active tables found for tier {tier}")
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             futures = [
-                pool.submit(incremental_load, warehouse, r, sources(r["source_table"]), run_id)
+                pool.submit(prepare_load, warehouse, r, sources(r["source_table"]), run_id)
                 for r in tier_rows
             ]
-            errors = []
+            pending, errors = [], []
             for f in futures:
                 try:
-                    results.append(f.result())
+                    pending.append(f.result())
                 except Exception as exc:
                     errors.append(exc)
+        results.extend(commit_loads(warehouse, pending))
         if errors:
             raise errors[0]
     return results

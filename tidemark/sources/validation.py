@@ -34,11 +34,13 @@ def validate_sources(
     control_rows: list[dict],
     resolver: Callable[[str], DataFrame],
     declared: Mapping[str, str] = SHOP_TABLE_DDL,
+    count_rows: bool = True,
 ) -> DataFrame:
     """One row per active control row: does the source exist, does it hold its
     declared columns with their types, and are its watermark and key columns
-    present. Row counts are aggregates over each existing source; names
-    compare exactly."""
+    present. Row counts (NULL when ``count_rows`` is off or the source is
+    missing) are aggregates over each existing source; names compare
+    exactly."""
     checks = []
     counts = []
     for row in control_rows:
@@ -52,7 +54,8 @@ def validate_sources(
         needed = [row["watermark_col"], *[k.strip() for k in row["primary_key"].split(",")]]
         ok = not missing and all(c in df.columns for c in needed)
         checks.append((name, ok, missing, True))
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("source_table"), "row_count"))
+        if count_rows:
+            counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("source_table"), "row_count"))
     found = spark.createDataFrame(
         [(n, ok, m) for n, ok, m, _ in checks],
         "source_table string, ok boolean, missing_columns array<string>",
