@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, DuckDB views over the test tables,
-and a multiset comparison of Spark results with reference SQL."""
+and a multiset comparison of Spark results with expected SQL."""
 
 from __future__ import annotations
 

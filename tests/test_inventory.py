@@ -1,4 +1,4 @@
-"""Stock reports against their reference SQL, and the two-level running sum
+"""Stock reports against their expected SQL, and the two-level running sum
 against a plain per-product window on rows built here."""
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
+def test_matches_expected_sql(spark, sf_dir, duck, name, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 
 

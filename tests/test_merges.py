@@ -10,11 +10,11 @@ from conftest import assert_same_rows
 from tidemark.plans import merges
 
 
-def test_scd2_matches_reference_sql(spark, sf_dir, duck):
+def test_scd2_matches_expected_sql(spark, sf_dir, duck):
     assert_same_rows(merges.scd2_customer_history_job(spark, sf_dir), duck, merges.SCD2_CUSTOMER_HISTORY_SQL)
 
 
-def test_scd2_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd):
+def test_scd2_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd):
     assert_same_rows(merges.scd2_customer_history_job(spark, odd_dir), duck_odd,
                      merges.SCD2_CUSTOMER_HISTORY_SQL,
                      ["customer_id", "name", "city", "valid_from", "valid_to", "is_current"])

@@ -1,4 +1,4 @@
-"""Source health jobs and the plain newest-row-per-key query against reference SQL."""
+"""Source health jobs and the plain newest-row-per-key query against expected SQL."""
 
 from __future__ import annotations
 
@@ -16,12 +16,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
+def test_matches_expected_sql(spark, sf_dir, duck, name, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 
 

@@ -1,4 +1,4 @@
-"""Silver and gold transforms against their reference SQL, on clean and odd data."""
+"""Silver and gold transforms against their expected SQL, on clean and odd data."""
 
 from __future__ import annotations
 
@@ -24,12 +24,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
+def test_matches_expected_sql(spark, sf_dir, duck, name, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 
 

@@ -127,7 +127,7 @@ def late_rows_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_rows_report(ShopSources(spark, source_dir).table("shop_inventory_log"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected SQL
 
 INVENTORY_ON_HAND_SQL = q.with_bronze(
     ["shop_inventory_log"],

@@ -175,7 +175,7 @@ def quarantine_rejected_rows_job(spark: SparkSession, source_dir: str) -> DataFr
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected SQL
 
 
 def _profile_sql(table: str) -> str:

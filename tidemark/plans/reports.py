@@ -545,7 +545,7 @@ def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitter_products(ShopSources(spark, source_dir).table("shop_order_items"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected SQL
 
 _MONTH = "CAST(floor(order_date_sk / 100) AS INTEGER)"
 

@@ -318,7 +318,7 @@ def build_fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ShopModel(spark, source_dir).fact
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected SQL
 
 CLEAN_CUSTOMERS_SQL = q.clean_customers_sql("shop_customers")
 CLEAN_PRODUCTS_SQL = q.clean_products_sql("shop_products", "shop_categories")

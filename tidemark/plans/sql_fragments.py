@@ -1,4 +1,4 @@
-"""Reference SQL building blocks, in DuckDB's dialect, for checking the Spark jobs.
+"""Expected SQL building blocks, in DuckDB's dialect, for checking the Spark jobs.
 
 Each job module states what its query returns as a SQL constant built from
 these pieces: the bronze image of a source, the five silver tables, the two

@@ -581,7 +581,7 @@ def validate_source_schemas_job(spark: SparkSession, source_dir: str) -> DataFra
     return validate_sources(spark, active, ShopSources(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected SQL
 
 def _union_sql(template: str) -> str:
     return "\nUNION ALL\n".join(template.format(t=t, k=SHOP_KEYS[t]) for t in SHOP_TABLES)

@@ -337,7 +337,7 @@ def stream_inventory_levels_job(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected SQL
 
 
 def _bronze_order_items_sql() -> str:
