@@ -57,3 +57,27 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(got) == 200 and got[5] == "new" and got[6] == "v6"
 
 
+
+
+def test_scd2_long_history_over_many_days(spark):
+    """One customer with many versions across days and within days, compared
+    with a plain per-customer window."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(300):
+        city = ["a", "b", None][(i // 3) % 3] if i % 7 else "a"
+        rows.append((1, "x", city, base + dt.timedelta(hours=5 * i)))
+    rows += [(2, "y", "c", base), (2, "y", "c", base + dt.timedelta(days=9))]
+    df = spark.createDataFrame(rows, "customer_id long, name string, city string, updated_at timestamp")
+    got = {(r["customer_id"], r["valid_from"], r["valid_to"]) for r in merges.scd2_customer_history(df).collect()}
+    w = Window.partitionBy("customer_id").orderBy("updated_at")
+    v = df.select("customer_id", "updated_at", F.initcap("city").alias("city"))
+    starts = v.withColumn("_p", F.lag("city").over(w)).withColumn("_r", F.row_number().over(w)).where(
+        (F.col("_r") == 1) | ~F.col("_p").eqNullSafe(F.col("city"))
+    )
+    exp = {(r["customer_id"], r["updated_at"], r["nxt"]) for r in
+           starts.withColumn("nxt", F.lead("updated_at").over(w)).collect()}
+    assert got == exp

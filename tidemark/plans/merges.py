@@ -189,6 +189,9 @@ def fact_month_summary(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- Type 2 history
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
 def scd2_customer_history(customers: DataFrame) -> DataFrame:
     """One row per period during which a customer's cleaned name and city held.
 
@@ -196,27 +199,53 @@ def scd2_customer_history(customers: DataFrame) -> DataFrame:
     sharing an id and time the greatest (name, then city) wins. A version
     equal to the previous one (NULL equal to NULL) starts no period.
     ``customer_sk`` is the hash of the id and the period start, stable across
-    runs. Versions are first collapsed per (id, time), so a customer's window
-    holds one row per distinct version time.
+    runs.
+
+    The previous version of each version, and the next period start of each
+    period, are found in two levels so that a customer with a very long
+    history is never ordered whole in one task: windows run per customer and
+    UTC day, and a day's first row looks back to the last row of the
+    customer's previous day through a window over one row per day.
     """
     versions = latest_per_key(
         customers.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull()),
         ["customer_id", "updated_at"],
         "name",
         ["city"],
-    ).select("customer_id", "updated_at", title_text("name").alias("name"), title_text("city").alias("city"))
-    by_time = Window.partitionBy("customer_id").orderBy("updated_at")
+    ).select(
+        "customer_id", "updated_at", title_text("name").alias("name"), title_text("city").alias("city"),
+        F.floor(F.unix_micros("updated_at") / F.lit(_MICROS_PER_DAY)).cast("long").alias("_day"),
+    )
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("updated_at")
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+
+    last_of_day = versions.groupBy("customer_id", "_day").agg(
+        F.max(F.struct("updated_at", "name", "city")).alias("_last")
+    )
+    prev_day_last = last_of_day.select(
+        "customer_id", "_day", F.lag("_last").over(by_day).alias("_prev_day_last")
+    )
     flagged = versions.select(
         "*",
-        F.lag("name").over(by_time).alias("_prev_name"),
-        F.lag("city").over(by_time).alias("_prev_city"),
-        (F.row_number().over(by_time) == 1).alias("_first"),
+        F.lag("name").over(in_day).alias("_lag_name"),
+        F.lag("city").over(in_day).alias("_lag_city"),
+        (F.row_number().over(in_day) == 1).alias("_first_in_day"),
+    ).join(prev_day_last, ["customer_id", "_day"], "inner")
+    prev_name = F.when(F.col("_first_in_day"), F.col("_prev_day_last.name")).otherwise(F.col("_lag_name"))
+    prev_city = F.when(F.col("_first_in_day"), F.col("_prev_day_last.city")).otherwise(F.col("_lag_city"))
+    has_prev = ~(F.col("_first_in_day") & F.col("_prev_day_last").isNull())
+    same = prev_name.eqNullSafe(F.col("name")) & prev_city.eqNullSafe(F.col("city"))
+    starts = flagged.where(~has_prev | ~same).select("customer_id", "_day", "name", "city", "updated_at")
+
+    first_start = starts.groupBy("customer_id", "_day").agg(F.min("updated_at").alias("_first"))
+    next_day_first = first_start.select(
+        "customer_id", "_day", F.lead("_first").over(by_day).alias("_next_day_first")
     )
-    same = F.col("_prev_name").eqNullSafe(F.col("name")) & F.col("_prev_city").eqNullSafe(F.col("city"))
-    starts = flagged.where(F.col("_first") | ~same)
     periods = starts.select(
+        "*", F.lead("updated_at").over(in_day).alias("_next_in_day")
+    ).join(next_day_first, ["customer_id", "_day"], "inner").select(
         "customer_id", "name", "city", F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(by_time).alias("valid_to"),
+        F.coalesce("_next_in_day", "_next_day_first").alias("valid_to"),
     )
     return periods.select(
         F.sha2(F.concat_ws("|", F.col("customer_id").cast("string"),
