@@ -30,6 +30,7 @@ CASES = [
     ("tier_tables", w.tier_tables_job, w.TIER_TABLES_SQL),
     ("advance_watermark", w.advance_watermark_job, w.ADVANCE_WATERMARK_SQL),
     ("validate_source_schemas", w.validate_source_schemas_job, w.VALIDATE_SOURCE_SCHEMAS_SQL),
+    ("load_backlog", w.load_backlog_job, w.LOAD_BACKLOG_SQL),
 ]
 
 
@@ -158,3 +159,12 @@ def test_replay_final_bronze_equals_one_load(spark, odd_dir, duck_odd, tmp_path)
     marks = w.replay_daily_loads(spark, source, "order_id", "updated_at", root)
     assert marks.agg(F.sum("rows_loaded")).first()[0] == source.where("updated_at IS NOT NULL").count()
     assert_same_rows(spark.read.parquet(f"{root}/bronze"), duck_odd, sqlf.bronze_sql("shop_orders"))
+
+
+def test_backlog_is_empty_after_a_load(spark, sf_dir, tmp_path):
+    sources = ShopSources(spark, sf_dir)
+    warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.init_control(sources.table("load_control"))
+    w.tiered_load(warehouse, sources)
+    backlog = w.load_backlog(warehouse.control_table(), sources)
+    assert backlog.agg(F.sum("rows_pending")).first()[0] == 0

@@ -736,3 +736,54 @@ SELECT s.load_date, coalesce(p.n, 0) AS rows_loaded,
        max(p.mx) OVER (ORDER BY s.load_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mark
 FROM span s LEFT JOIN per p ON s.load_date = p.d
 """
+
+
+# ---------------------------------------------------------------- backlog
+
+
+def load_backlog(control: DataFrame, sources: SourceResolver) -> DataFrame:
+    """Per active control row: how many source rows wait above its stored mark.
+
+    ``rows_pending`` counts rows a load would pull now; ``oldest_pending`` and
+    ``newest_pending`` bound their watermarks, and ``lag_hours`` is how far the
+    stored mark trails the newest pending row. Rows without a watermark are
+    never pending. Each source costs one aggregate over a scan whose mark
+    filter reaches the Parquet reader.
+    """
+    rows = [r.asDict() for r in control.where(F.col("is_active")).collect()]
+    out = None
+    for r in rows:
+        wm = r["watermark_col"]
+        pending = incremental_scan(sources(r["source_table"]), wm, r["last_loaded_ts"])
+        one = pending.agg(
+            F.count(F.lit(1)).alias("rows_pending"),
+            F.min(wm).cast("timestamp").alias("oldest_pending"),
+            F.max(wm).cast("timestamp").alias("newest_pending"),
+        ).select(
+            F.lit(r["source_table"]).alias("source_table"),
+            F.lit(r["tier"]).cast("int").alias("tier"),
+            "rows_pending", "oldest_pending", "newest_pending",
+        )
+        out = one if out is None else out.unionByName(one)
+    marks = control.select("source_table", "last_loaded_ts")
+    return out.join(marks, "source_table", "left").select(
+        "source_table", "tier", "last_loaded_ts", "rows_pending", "oldest_pending", "newest_pending",
+        ((F.unix_micros("newest_pending") - F.unix_micros("last_loaded_ts")) / F.lit(3_600_000_000.0))
+        .alias("lag_hours"),
+    )
+
+
+def load_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backlog of every active source against the control table as stored."""
+    return load_backlog(table_scan(spark, source_dir, "load_control"), ShopSources(spark, source_dir))
+
+
+LOAD_BACKLOG_SQL = f"""
+SELECT c.source_table, c.tier, c.last_loaded_ts, p.n AS rows_pending, p.lo AS oldest_pending,
+       p.hi AS newest_pending, (epoch_us(p.hi) - epoch_us(c.last_loaded_ts)) / 3600000000.0 AS lag_hours
+FROM load_control c JOIN ({_union_sql(
+    "SELECT '{t}' AS source_table, count(*) FILTER (WHERE updated_at > TIMESTAMPTZ '1900-01-01 00:00:00+00') AS n, "
+    "min(updated_at) FILTER (WHERE updated_at > TIMESTAMPTZ '1900-01-01 00:00:00+00') AS lo, "
+    "max(updated_at) FILTER (WHERE updated_at > TIMESTAMPTZ '1900-01-01 00:00:00+00') AS hi FROM {t}")}) p
+ON c.source_table = p.source_table WHERE c.is_active
+"""
