@@ -168,3 +168,22 @@ def test_backlog_is_empty_after_a_load(spark, sf_dir, tmp_path):
     w.tiered_load(warehouse, sources)
     backlog = w.load_backlog(warehouse.control_table(), sources)
     assert backlog.agg(F.sum("rows_pending")).first()[0] == 0
+
+
+def test_register_sources_then_load(spark, sf_dir, tmp_path):
+    warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
+    specs = [
+        w.SourceSpec("shop_categories", "bronze.categories", 1, "category_id"),
+        w.SourceSpec("shop_refunds", "bronze.refunds", 2, "refund_id"),
+        w.SourceSpec("shop_wishlists", "bronze.wishlists", 2, "wishlist_id", is_active=False),
+    ]
+    control = w.register_sources(warehouse, specs)
+    assert control.schema.simpleString() == (
+        "struct<source_table:string,target_table:string,tier:int,watermark_col:string,"
+        "primary_key:string,last_loaded_ts:timestamp,is_active:boolean>"
+    )
+    marks = {r["source_table"]: r["last_loaded_ts"] for r in control.collect()}
+    assert {m.year for m in marks.values()} == {1900}
+    results = w.tiered_load(warehouse, ShopSources(spark, sf_dir))
+    assert sorted(r.source_table for r in results) == ["shop_categories", "shop_refunds"]
+    assert w.register_sources(warehouse, specs[:1]).count() == 3

@@ -328,6 +328,42 @@ def load_results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFr
     )
 
 
+# Mark every newly registered source starts from: load everything.
+INITIAL_MARK = "1900-01-01 00:00:00"
+
+
+@dataclass
+class SourceSpec:
+    """One source to load: where from, where to, in which tier, by what."""
+
+    source_table: str
+    target_table: str
+    tier: int
+    primary_key: str
+    watermark_col: str = "updated_at"
+    is_active: bool = True
+
+
+def register_sources(warehouse: Warehouse, specs: list[SourceSpec]) -> DataFrame:
+    """Start a warehouse's control history with one row per source.
+
+    Every mark starts at 1900-01-01 UTC. Does nothing to a warehouse that
+    already has a history. Returns the current control table.
+    """
+    from tidemark.functions.columns import epoch_micros
+
+    if not warehouse.has_history():
+        mark = epoch_micros(INITIAL_MARK)
+        rows = [
+            dict(source_table=s.source_table, target_table=s.target_table, tier=s.tier,
+                 watermark_col=s.watermark_col, primary_key=s.primary_key, _mark_us=mark,
+                 is_active=s.is_active, target_path=None, run_id=0)
+            for s in specs
+        ]
+        warehouse._write_history(rows, "init")
+    return warehouse.control_table()
+
+
 # ---------------------------------------------------------------- silver and gold
 
 SILVER_TABLES = ["customers", "products", "orders", "order_items", "payments"]
