@@ -40,9 +40,9 @@ PROFILE_SCHEMA = (
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df`` with NULL, blank, padded and distinct counts.
 
-    All column statistics come from one aggregation over the table; the
-    duplicate-row count compares the row count with the distinct-row count,
-    a scalar subquery over the same table.
+    All statistics, the distinct-row count included, come from one
+    aggregation over the table: Spark evaluates the several exact distinct
+    counts in one pass by expanding each row once per distinct group.
     """
     stats = [F.count(F.lit(1)).alias("_rows")]
     for i, field in enumerate(df.schema.fields):
@@ -57,8 +57,8 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
             stats.append(F.lit(0).cast("bigint").alias(f"b{i}"))
             stats.append(F.lit(0).cast("bigint").alias(f"p{i}"))
         stats.append(F.countDistinct(c).alias(f"d{i}"))
+    stats.append(F.countDistinct(F.struct(*[F.col(c) for c in df.columns])).alias("_distinct_rows"))
     wide = df.agg(*stats)
-    distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
     per_column = F.array(
         *[
             F.struct(
@@ -74,7 +74,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     return wide.select(
         F.lit(name).alias("table_name"),
         F.col("_rows").alias("rows"),
-        (F.col("_rows") - distinct_rows).alias("duplicate_rows"),
+        (F.col("_rows") - F.col("_distinct_rows")).alias("duplicate_rows"),
         F.explode(per_column).alias("_c"),
     ).select(
         "table_name",

@@ -370,23 +370,44 @@ SILVER_TABLES = ["customers", "products", "orders", "order_items", "payments"]
 GOLD_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_orders"]
 
 
+def write_tables(tables: dict[str, tuple[DataFrame, str]], parallelism: int = 4) -> None:
+    """Overwrite several independent tables, as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(overwrite_table, df, path) for df, path in tables.values()]
+        for f in futures:
+            f.result()
+
+
+def _bronze_reader(warehouse: Warehouse) -> Callable[[str], DataFrame]:
+    rows = {r["source_table"]: r for r in warehouse.control_rows()}
+
+    def read(source_table: str) -> DataFrame:
+        row = rows.get(source_table)
+        if row is None:
+            raise ValueError(f"no control row for source {source_table}")
+        if not row["target_path"]:
+            raise ValueError(f"bronze table {row['target_table']} does not exist")
+        return warehouse.spark.read.parquet(row["target_path"])
+
+    return read
+
+
 def refresh_silver(warehouse: Warehouse) -> DataFrame:
     """Rebuild the five silver tables from bronze and report their row counts.
 
     Tier-3 bronze tables are not read. A missing bronze table raises an error
-    naming it. Counts are read back from the written tables.
+    naming it, before anything is written. The five tables are written as
+    concurrent jobs; counts are read back from the written tables.
     """
-    b = warehouse.bronze_for_source
-    inputs = {
-        "customers": lambda: clean_customers(b("shop_customers")),
-        "products": lambda: clean_products(b("shop_products"), b("shop_categories")),
-        "orders": lambda: clean_orders(b("shop_orders")),
-        "order_items": lambda: clean_order_items(b("shop_order_items")),
-        "payments": lambda: clean_payments(b("shop_payments")),
+    b = _bronze_reader(warehouse)
+    frames = {
+        "customers": clean_customers(b("shop_customers")),
+        "products": clean_products(b("shop_products"), b("shop_categories")),
+        "orders": clean_orders(b("shop_orders")),
+        "order_items": clean_order_items(b("shop_order_items")),
+        "payments": clean_payments(b("shop_payments")),
     }
-    frames = {name: build() for name, build in inputs.items()}
-    for name, df in frames.items():
-        overwrite_table(df, warehouse.layer_path("silver", name))
+    write_tables({n: (df, warehouse.layer_path("silver", n)) for n, df in frames.items()})
     return row_counts({name: warehouse.spark.read.parquet(warehouse.layer_path("silver", name))
                        for name in SILVER_TABLES})
 
@@ -399,7 +420,7 @@ def refresh_gold(warehouse: Warehouse, start=None, end=None) -> DataFrame:
     """Rebuild the four gold tables from silver and report their row counts.
 
     The calendar spans the silver order dates unless ``start`` and ``end``
-    are given.
+    are given. The four tables are written as concurrent jobs.
     """
     spark = warehouse.spark
 
@@ -415,8 +436,7 @@ def refresh_gold(warehouse: Warehouse, start=None, end=None) -> DataFrame:
         "fact_orders": build_fact_orders(s("orders"), s("order_items"), s("payments"),
                                          dim_customer, dim_product),
     }
-    for name, df in frames.items():
-        overwrite_table(df, warehouse.layer_path("gold", name))
+    write_tables({n: (df, warehouse.layer_path("gold", n)) for n, df in frames.items()})
     return row_counts({name: spark.read.parquet(warehouse.layer_path("gold", name))
                        for name in GOLD_TABLES})
 
@@ -474,7 +494,7 @@ def incremental_load_table_job(spark: SparkSession, source_dir: str) -> DataFram
     """Load the customer source into an empty bronze from its control row."""
     warehouse, sources = _fresh_warehouse(spark, source_dir, "incremental-load")
     row = next(r for r in warehouse.control_rows() if r["source_table"] == "shop_customers")
-    res = incremental_load(warehouse, row, sources.table("shop_customers"), warehouse.next_run_id())
+    res = incremental_load(warehouse, row, sources("shop_customers"), warehouse.next_run_id())
     return spark.createDataFrame([(res.source_table, res.rows_loaded)], "source_table string, rows_loaded bigint")
 
 

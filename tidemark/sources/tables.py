@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.incremental import bronze_image
-from tidemark.sources.schemas import SHOP_KEYS
+from tidemark.sources.schemas import SHOP_KEYS, SHOP_TABLE_DDL
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -31,9 +31,14 @@ def table_scan(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 class ShopSources:
     """The shop's source tables under one folder, read lazily on demand.
 
-    ``table(name)`` is the raw source; ``bronze(name)`` is what a full
-    watermark load from an empty bronze leaves: rows with a watermark, the
-    newest per non-NULL key, every NULL-key row kept.
+    ``table(name)`` reads a source with its declared schema, which spares the
+    Parquet footer reads of schema inference and fixes the column types the
+    reports expect. Calling the object, ``sources(name)``, reads the source
+    with the schema found in its files: loads and validation use that form,
+    so bronze keeps the source's own columns and types and a drifted source
+    fails validation instead of being read as NULLs. ``bronze(name)`` is what
+    a full watermark load from an empty bronze leaves: rows with a watermark,
+    the newest per non-NULL key, every NULL-key row kept.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -41,13 +46,16 @@ class ShopSources:
         self.source_dir = source_dir
 
     def table(self, name: str) -> DataFrame:
-        return table_scan(self.spark, self.source_dir, name)
+        ddl = SHOP_TABLE_DDL.get(name)
+        if ddl is None:
+            return table_scan(self.spark, self.source_dir, name)
+        return self.spark.read.schema(ddl).parquet(table_path(self.source_dir, name))
 
     def bronze(self, name: str) -> DataFrame:
         return bronze_image(self.table(name), SHOP_KEYS[name], "updated_at")
 
     def __call__(self, name: str) -> DataFrame:
-        return self.table(name)
+        return table_scan(self.spark, self.source_dir, name)
 
 
 def shared_root(spark: SparkSession) -> str:
