@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from conftest import assert_same_rows
 
 from tidemark.plans import merges

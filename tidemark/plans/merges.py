@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import month_key, title_text
+from tidemark.functions.columns import title_text
 from tidemark.operators.cleaning import any_null, latest_per_key
 from tidemark.plans.retail import (
     ShopFrames,

@@ -207,8 +207,9 @@ class PendingLoad:
 def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int) -> PendingLoad:
     """Pull the batch above the row's mark and write the new bronze snapshot.
 
-    The batch is written once to staging; its count and maximum come from that
-    copy. An empty batch writes nothing at all. Non-NULL keys keep their newest
+    The batch is written once to staging, and its row count and largest
+    watermark are observed while that copy is written, so they describe
+    exactly the rows the upsert reads back. An empty batch writes nothing. Non-NULL keys keep their newest
     row (ties to the greatest remaining columns), NULL-key rows are all kept,
     and the result is upserted into the current snapshot (or becomes the first
     snapshot).
@@ -279,11 +280,12 @@ def tiered_load(
 
     Tables of one tier load concurrently (``parallelism`` Spark jobs at a
     time) and all finish before the next tier starts; the marks of the
-    tier's written loads are then committed together, in one control-history
-    write. A failure stops the later tiers and leaves their marks. With ``validate``, every active source
-    is first checked against its declared schema and nothing is written if
-    one fails. Inactive sources are never read. Asking for a tier with no
-    active row raises ``ValueError``.
+    tier's written loads are then committed together, in one
+    control-history write. A failure stops the later tiers and leaves their
+    marks. With ``validate``, every active source is first checked against
+    its declared schema and nothing is written if one fails. Inactive
+    sources are never read. Asking for a tier with no active row raises
+    ``ValueError``.
     """
     rows = warehouse.control_rows()
     active = [r for r in rows if r["is_active"]]
