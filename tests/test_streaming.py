@@ -67,3 +67,39 @@ def test_levels_follow_late_corrections_across_batches(spark, tmp_path):
     levels = ingest.stream_inventory_levels(spark, str(land), schema, root)
     got = {r["product_id"]: (r["on_hand"], r["movements"]) for r in levels.collect()}
     assert got == {10: (-1, 2), 11: (9, 2)}
+
+
+ITEMS = "order_item_id long, order_id long, product_id long, qty int, price decimal(10,2), updated_at timestamp"
+
+
+def test_later_arrival_wins_across_micro_batches(spark, tmp_path):
+    """Within one micro-batch the newest row per key wins; a change arriving
+    in a later micro-batch replaces the stored row even when it is older."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    def land(path, rows):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table({
+            "order_item_id": pa.array(cols[0], pa.int64()), "order_id": pa.array(cols[1], pa.int64()),
+            "product_id": pa.array(cols[2], pa.int64()), "qty": pa.array(cols[3], pa.int32()),
+            "price": pa.array(cols[4], pa.decimal128(10, 2)),
+            "updated_at": pa.array(cols[5], pa.timestamp("us", tz="UTC")),
+        }), path)
+
+    folder = tmp_path / "land"
+    folder.mkdir()
+    schema = T.StructType.fromDDL(ITEMS)
+    root = tmp_path / "state"
+    land(folder / "a.parquet", [(1, 10, 5, 1, Decimal("2.00"), _ts(5)), (1, 10, 5, 3, Decimal("2.00"), _ts(6)),
+                                (None, 10, 5, 1, Decimal("1.00"), _ts(1)), (2, 10, 5, 1, Decimal("1.00"), None)])
+    ingest.ingest_changes(spark, str(folder), schema, ["order_item_id"], "updated_at",
+                          str(root / "bronze"), str(root / "ck"))
+    land(folder / "b.parquet", [(1, 10, 5, 9, Decimal("2.00"), _ts(2))])
+    table = ingest.ingest_changes(spark, str(folder), schema, ["order_item_id"], "updated_at",
+                                  str(root / "bronze"), str(root / "ck"))
+    got = sorted(((r["order_item_id"], r["qty"]) for r in table.current().collect()), key=repr)
+    assert got == sorted([(1, 9), (None, 1)], key=repr)

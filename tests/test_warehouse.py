@@ -187,3 +187,12 @@ def test_register_sources_then_load(spark, sf_dir, tmp_path):
     results = w.tiered_load(warehouse, ShopSources(spark, sf_dir))
     assert sorted(r.source_table for r in results) == ["shop_categories", "shop_refunds"]
     assert w.register_sources(warehouse, specs[:1]).count() == 3
+
+
+def test_second_warehouse_refresh_gives_same_counts(spark, small_dir, tmp_path):
+    warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
+    sources = ShopSources(spark, small_dir)
+    control = sources.table("load_control")
+    first = sorted(tuple(r) for r in w.refresh_warehouse(warehouse, control, sources).collect())
+    second = sorted(tuple(r) for r in w.refresh_warehouse(warehouse, control, sources).collect())
+    assert first == second and len(first) == 19

@@ -101,26 +101,49 @@ def merge_dim_customer(
 # ---------------------------------------------------------------- silver orders
 
 
+def store_mark(spark: SparkSession, mark_path: str, mark_us: int | None) -> None:
+    """Append a run's high mark (epoch microseconds) to a small marks table."""
+    frame = spark.createDataFrame([(mark_us,)], "_mark_us bigint").select(
+        F.timestamp_micros("_mark_us").alias("high_mark"), F.current_timestamp().alias("stored_at")
+    )
+    frame.coalesce(1).write.mode("append").parquet(mark_path)
+
+
+def read_mark(spark: SparkSession, mark_path: str) -> int | None:
+    """The newest stored high mark as epoch microseconds, or None if none is stored."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        marks = spark.read.parquet(mark_path)
+        return marks.agg(F.max(F.unix_micros("high_mark"))).first()[0]
+    except AnalysisException:
+        return None
+
+
 def merge_silver_orders(
     spark: SparkSession,
     silver_path: str,
     bronze_orders: DataFrame,
-    since,
+    mark_path: str,
     buckets: int,
     staging_root: str,
-) -> object:
-    """Merge the bronze orders changed after the silver run's own mark ``since``.
+) -> int | None:
+    """Merge the bronze orders changed since the silver run's own stored mark.
 
     Each changed key loses its old silver row, even when its new row is
     dropped by the cleaning rules; the cleaned new rows are added. NULL-key
-    rows are never merged: new ones are added as a full rebuild would. Returns
-    the new mark (the largest bronze watermark seen), to store for the next run.
+    rows are never merged: new ones are added as a full rebuild would. After
+    the merge the largest bronze watermark seen is stored at ``mark_path``
+    for the next run, and returned.
     """
     from tidemark.operators.incremental import incremental_scan
 
+    since = read_mark(spark, mark_path)
     changed = incremental_scan(bronze_orders, "updated_at", since)
     merge_bucketed(spark, silver_path, clean_orders(changed), changed, ["order_id"], buckets, staging_root)
-    return bronze_orders.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    new_mark = bronze_orders.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    store_mark(spark, mark_path, new_mark if since is None or new_mark is None else max(since, new_mark))
+    return new_mark
 
 
 # ---------------------------------------------------------------- fact by month
