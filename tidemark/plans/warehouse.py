@@ -28,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.incremental import (
@@ -207,9 +207,9 @@ class PendingLoad:
 def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int) -> PendingLoad:
     """Pull the batch above the row's mark and write the new bronze snapshot.
 
-    The batch is written once to staging, and its row count and largest
-    watermark are observed while that copy is written, so they describe
-    exactly the rows the upsert reads back. An empty batch writes nothing. Non-NULL keys keep their newest
+    The batch is written once to staging; its row count and largest
+    watermark are computed from that copy, so they describe exactly the rows
+    the upsert reads back. An empty batch writes nothing. Non-NULL keys keep their newest
     row (ties to the greatest remaining columns), NULL-key rows are all kept,
     and the result is upserted into the current snapshot (or becomes the first
     snapshot).
@@ -226,14 +226,11 @@ def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int
 
     token = _token()
     batch_path = warehouse.layer_path("staging", f"{row['target_table']}/{token}")
-    observed = Observation(f"batch-{token}")
-    batch.observe(
-        observed,
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.unix_micros(F.col(wm).cast("timestamp"))).alias("mx"),
-    ).write.mode("errorifexists").parquet(batch_path)
-    stats = observed.get
+    batch.write.mode("errorifexists").parquet(batch_path)
     staged = spark.read.parquet(batch_path)
+    stats = staged.agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.unix_micros(F.col(wm).cast("timestamp"))).alias("mx")
+    ).first()
     changes = dedupe_batch(staged, keys, wm)
     if row["target_path"]:
         merged = merge_upsert(spark.read.parquet(row["target_path"]), changes, keys)
@@ -757,6 +754,9 @@ def replay_daily_loads(spark: SparkSession, source: DataFrame, keys, watermark_c
     keys = parse_keys(keys)
     stamped = incremental_scan(source, watermark_col, None).withColumn("load_date", utc_date(watermark_col))
     daily = dedupe_batch(stamped, [*keys, "load_date"], watermark_col)
+    # Range-partition by (day, key) so each day is written by one or a few
+    # tasks (a hot day is split by key) instead of one file per task and day.
+    daily = daily.repartitionByRange("load_date", *keys)
     daily.write.mode("errorifexists").partitionBy("load_date").parquet(f"{root}/bronze_daily")
 
     per_day = stamped.groupBy("load_date").agg(
