@@ -63,6 +63,11 @@ HISTORY_SCHEMA = (
     "primary_key string, _mark_us bigint, is_active boolean, target_path string, run_id bigint"
 )
 
+HISTORY_READ_SCHEMA = (
+    "source_table string, target_table string, tier int, watermark_col string, "
+    "primary_key string, last_loaded_ts timestamp, is_active boolean, target_path string, run_id bigint"
+)
+
 SourceResolver = Callable[[str], DataFrame]
 
 
@@ -89,7 +94,13 @@ class Warehouse:
     # ------------------------------------------------------------ control
 
     def history(self) -> DataFrame:
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.control_dir)
+        """Every committed control row. Read with the history's own schema, so
+        the many small commit files need no footer reads to infer one."""
+        return (
+            self.spark.read.schema(HISTORY_READ_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .parquet(self.control_dir)
+        )
 
     def has_history(self) -> bool:
         try:
@@ -269,7 +280,7 @@ def _active_tiers(rows: list[dict]) -> list[int]:
 def tiered_load(
     warehouse: Warehouse,
     sources: SourceResolver,
-    parallelism: int = 3,
+    parallelism: int = 4,
     validate: bool = True,
     tiers: list[int] | None = None,
 ) -> list[LoadResult]:
