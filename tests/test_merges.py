@@ -80,3 +80,42 @@ def test_scd2_long_history_over_many_days(spark):
     exp = {(r["customer_id"], r["updated_at"], r["nxt"]) for r in
            starts.withColumn("nxt", F.lead("updated_at").over(w)).collect()}
     assert got == exp
+
+
+def test_month_left_without_rows_is_emptied(spark, tmp_path):
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from tidemark.plans.retail import ShopFrames
+    from tidemark.sources.schemas import SHOP_TABLE_DDL
+
+    def frame(table, rows):
+        return spark.createDataFrame(rows, T.StructType.fromDDL(SHOP_TABLE_DDL[table]))
+
+    t0, t1 = _ts(1), _ts(20)
+    customers = frame("shop_customers", [(1, "a", "x", t0)])
+    products = frame("shop_products", [(7, "p", 1, t0)])
+    categories = frame("shop_categories", [(1, "c", t0)])
+    items = frame("shop_order_items", [(1, 100, 7, 1, Decimal("2.00"), t0), (2, 200, 7, 1, Decimal("3.00"), t0)])
+    payments = frame("shop_payments", [])
+    old_orders = frame("shop_orders", [(100, 1, dt.date(2026, 1, 5), "PLACED", t0),
+                                       (200, 1, dt.date(2026, 2, 5), "PLACED", t0)])
+    # the only February order moves to March
+    changed = frame("shop_orders", [(200, 1, dt.date(2026, 3, 1), "PLACED", t1)])
+    new_orders = old_orders.where("order_id <> 200").unionByName(changed)
+    path = str(tmp_path / "fact")
+    old = ShopFrames(customers, products, categories, old_orders, items, payments)
+    merges.write_fact_by_month(retail_fact(spark, old), path)
+    new = ShopFrames(customers, products, categories, new_orders, items, payments)
+    empty = [frame(t, []) for t in ("shop_customers", "shop_products", "shop_categories")]
+    changes = ShopFrames(*empty, changed, frame("shop_order_items", []), payments)
+    merges.merge_fact_by_month(spark, path, new, changes, str(tmp_path / "stage"))
+    got = {r["order_month"]: r["lines"] for r in merges.fact_month_summary(spark.read.parquet(path)).collect()}
+    assert got == {202601: 1, 202603: 1}
+
+
+def retail_fact(spark, frames):
+    from tidemark.plans.retail import ShopModel
+
+    return ShopModel(spark, bronze=frames).fact

@@ -51,6 +51,31 @@ def _swap_partitions(spark: SparkSession, content: DataFrame, path: str, partiti
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, partition_col: str, values: Sequence[int]) -> None:
+    """Overwrite the given partitions of the table at ``path`` with no rows.
+
+    Dynamic partition overwrite only replaces partitions that receive rows, so
+    a partition that should become empty is overwritten through a static
+    ``INSERT OVERWRITE ... PARTITION`` on a short-lived external table over
+    ``path`` (dropping an external table keeps its files).
+    """
+    if not values:
+        return
+    name = f"tidemark_partitions_{uuid.uuid4().hex}"
+    fields = [f for f in spark.read.parquet(path).schema.fields if f.name != partition_col]
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {int(value)}) "
+                f"SELECT {empty} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
     """Store a table partitioned by a hash bucket of its key."""
     df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
@@ -183,7 +208,8 @@ def merge_fact_by_month(
     A month is touched when it holds, before or after the change, a fact row
     of an affected order. The touched months (at most one per calendar month)
     are the only values brought to the driver. The new content of those
-    months is built from the new bronze state and swapped in.
+    months is built from the new bronze state and swapped in; a touched month
+    left without rows is emptied.
     """
     orders = affected_orders(new_bronze, changes)
     stored = spark.read.parquet(fact_path)
@@ -198,7 +224,11 @@ def merge_fact_by_month(
     cond = F.col(MONTH).isin(known) if known else F.lit(False)
     if None in months:
         cond = cond | F.col(MONTH).isNull()
-    _swap_partitions(spark, fact.where(cond), fact_path, MONTH, f"{staging_root}/{uuid.uuid4().hex}")
+    content = fact.where(cond)
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
+    _swap_partitions(spark, content, fact_path, MONTH, staging)
+    filled = {r[MONTH] for r in spark.read.parquet(staging).select(MONTH).distinct().collect()}
+    empty_partitions(spark, fact_path, MONTH, [m for m in known if m not in filled])
     return months
 
 
