@@ -102,3 +102,31 @@ def test_replayed_batch_changes_nothing(spark, data):
     keyed = [tuple(r) for r in batch.collect() if r[0] is not None]
     got = [tuple(r) for r in once.collect() if r[0] is not None]
     assert _norm(got) == _norm(keyed)
+
+
+@SETTINGS
+@given(rows, rows)
+def test_snapshot_diff_counts_each_kind(spark, old_rows, new_rows):
+    from tidemark.operators.incremental import snapshot_diff
+
+    old = dedupe_batch(spark.createDataFrame(old_rows, SCHEMA), "k", "t")
+    new = dedupe_batch(spark.createDataFrame(new_rows, SCHEMA), "k", "t")
+    o = {r[0]: tuple(r) for r in old.collect() if r[0] is not None}
+    n = {r[0]: tuple(r) for r in new.collect() if r[0] is not None}
+    exp = {}
+    for k in set(o) | set(n):
+        kind = "added" if k not in o else "removed" if k not in n else "unchanged" if o[k] == n[k] else "replaced"
+        exp[kind] = exp.get(kind, 0) + 1
+    on = sorted((tuple(r) for r in old.collect() if r[0] is None), key=repr)
+    nn = sorted((tuple(r) for r in new.collect() if r[0] is None), key=repr)
+    remaining = list(on)
+    for r in nn:
+        if r in remaining:
+            remaining.remove(r)
+            exp["unchanged"] = exp.get("unchanged", 0) + 1
+        else:
+            exp["added"] = exp.get("added", 0) + 1
+    if remaining:
+        exp["removed"] = exp.get("removed", 0) + len(remaining)
+    got = {r["change"]: r["rows"] for r in snapshot_diff(old, new, "k").collect()}
+    assert got == exp

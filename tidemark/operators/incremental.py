@@ -200,3 +200,35 @@ def late_rows(
     wm = F.col(watermark_col)
     late = joined.where(wm.isNull() | (wm <= F.col("mark_before")))
     return late.select(*columns, "mark_before")
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """How a table changed between two snapshots: rows per kind of change.
+
+    Non-NULL keys are matched with a full outer join: a key only in ``new``
+    is ``added``, only in ``old`` is ``removed``, in both with any column
+    different (NULL equal to NULL) is ``replaced``, otherwise ``unchanged``.
+    NULL-key rows cannot be matched, so they are compared as multisets: rows
+    only in ``new`` are ``added``, rows only in ``old`` are ``removed``, and
+    rows in both are ``unchanged``. Returns ``change, rows``.
+    """
+    keys = _as_list(keys)
+    cols = [c for c in old.columns if c not in keys]
+    o = old.where(~any_null(keys)).select(*keys, F.struct(*cols).alias("_old"))
+    n = new.where(~any_null(keys)).select(*keys, F.struct(*cols).alias("_new"))
+    joined = o.join(n, keys, "full")
+    kind = (
+        F.when(F.col("_old").isNull(), F.lit("added"))
+        .when(F.col("_new").isNull(), F.lit("removed"))
+        .when(F.col("_old").eqNullSafe(F.col("_new")), F.lit("unchanged"))
+        .otherwise(F.lit("replaced"))
+    )
+    keyed = joined.select(kind.alias("change"))
+    old_null = old.where(any_null(keys))
+    new_null = new.where(any_null(keys))
+    unkeyed = (
+        new_null.exceptAll(old_null).select(F.lit("added").alias("change"))
+        .unionByName(old_null.exceptAll(new_null).select(F.lit("removed").alias("change")))
+        .unionByName(new_null.intersectAll(old_null).select(F.lit("unchanged").alias("change")))
+    )
+    return keyed.unionByName(unkeyed).groupBy("change").agg(F.count(F.lit(1)).alias("rows"))
