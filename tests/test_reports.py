@@ -30,6 +30,7 @@ CASES = [
     ("refund_totals_by_reason", r.refund_totals_by_reason_job, r.REFUND_TOTALS_BY_REASON_SQL),
     ("shipment_lead_time", r.shipment_lead_time_job, r.SHIPMENT_LEAD_TIME_SQL),
     ("approx_top_products", r.approx_top_products_job, r.APPROX_TOP_PRODUCTS_SQL),
+    ("carrier_delivery_sla", r.carrier_delivery_sla_job, r.CARRIER_DELIVERY_SLA_SQL),
 ]
 
 

@@ -407,6 +407,28 @@ def shipment_lead_time(bronze_shipments: DataFrame, silver_orders: DataFrame) ->
     )
 
 
+def carrier_delivery_sla(bronze_shipments: DataFrame, silver_orders: DataFrame, hours: float = 48.0) -> DataFrame:
+    """Per cleaned carrier and order month: shipments and the share shipped
+    within ``hours`` of midnight UTC of the order date.
+
+    Shipments without a ship time or whose order has no date are left out.
+    """
+    shipped = bronze_shipments.where(F.col("shipped_at").isNotNull()).select(
+        "order_id", upper_code("carrier").alias("carrier"), "shipped_at"
+    )
+    orders = silver_orders.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "order_id", "order_date"
+    )
+    joined = shipped.join(orders, "order_id", "inner").withColumn(
+        "_lead", hours_between("shipped_at", "order_date")
+    )
+    out = joined.groupBy("carrier", month_key("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count(F.when(F.col("_lead") <= hours, 1)).alias("on_time"),
+    )
+    return out.withColumn("on_time_share", F.col("on_time") / F.col("shipments"))
+
+
 def approx_distinct_customers_daily(silver_orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct customers ordering per day.
 
@@ -537,6 +559,11 @@ def shipment_lead_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipment_lead_time(src.bronze("shop_shipments"), clean_orders(src.bronze("shop_orders")))
 
 
+def carrier_delivery_sla_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = ShopSources(spark, source_dir)
+    return carrier_delivery_sla(src.bronze("shop_shipments"), clean_orders(src.bronze("shop_orders")))
+
+
 def approx_distinct_customers_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_distinct_customers_daily(clean_orders(ShopSources(spark, source_dir).bronze("shop_orders")))
 
@@ -696,6 +723,18 @@ SELECT carrier, count(*) AS shipments, avg(lead_hours) AS avg_lead_hours,
        count(*) FILTER (WHERE lead_hours < 0) AS early_shipments FROM j GROUP BY carrier"""
 )
 
+CARRIER_DELIVERY_SLA_SQL = q.with_fact(
+    f""", b_shipments AS ({q.bronze_sql('shop_shipments')}),
+j AS (SELECT upper(trim(s.carrier, ' ')) AS carrier,
+             CAST(year(o.order_date) * 100 + month(o.order_date) AS INTEGER) AS order_month,
+             (epoch_us(s.shipped_at) - epoch_us(CAST(o.order_date AS TIMESTAMP))) / 3600000000.0 AS lead_hours
+      FROM b_shipments s JOIN s_orders o ON s.order_id = o.order_id
+      WHERE s.shipped_at IS NOT NULL AND o.order_date IS NOT NULL)
+SELECT carrier, order_month, count(*) AS shipments, count(*) FILTER (WHERE lead_hours <= 48) AS on_time,
+       (count(*) FILTER (WHERE lead_hours <= 48)) / count(*) AS on_time_share
+FROM j GROUP BY 1, 2"""
+)
+
 APPROX_TOP_PRODUCTS_SQL = """
 SELECT product_id, CAST(count(*) AS DOUBLE) AS approx_lines FROM shop_order_items
 WHERE product_id IS NOT NULL GROUP BY product_id
