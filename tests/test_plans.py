@@ -46,3 +46,35 @@ def test_daily_revenue_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "shop_customers.parquet" not in plan and "shop_payments.parquet" not in plan
     assert "ReadSchema: struct<product_id:bigint,category_id:bigint,updated_at:timestamp>" in plan
     assert "PushedFilters: [IsNotNull(updated_at), IsNotNull(order_item_id)]" in plan
+
+
+def test_newest_row_per_key_combines_before_the_shuffle(spark):
+    """A key holding most rows is reduced inside each map task: the plan has a
+    partial max below the exchange, so the hot key crosses the shuffle as one
+    row per task."""
+    from tidemark.operators.cleaning import latest_per_key
+
+    rows = [(1 if i % 3 else i, f"v{i}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, v string, t long")
+    plan = _formatted(latest_per_key(df, "k", "t"))
+    # formatted plans list operator details from the scan upwards
+    partial = plan.index("partial_max(struct(")
+    exchange = plan.index("Arguments: hashpartitioning(k")
+    final = plan.index("Functions [1]: [max(struct(")
+    assert partial < exchange < final
+
+
+def test_running_stock_windows_are_per_product_hour(spark, small_dir):
+    from tidemark.plans.inventory import running_stock
+    from tidemark.sources.tables import ShopSources
+
+    import re
+
+    plan = _formatted(running_stock(ShopSources(spark, small_dir).bronze("shop_inventory_log")))
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments: [sum(")]
+    per_movement = [w for w in windows if w.startswith("Arguments: [sum(change_qty")]
+    per_hour = [w for w in windows if w.startswith("Arguments: [sum(_hour_net")]
+    # movements are only ordered within a product and hour; the window over a
+    # whole product sees one row per hour
+    assert per_movement and all(re.search(r"\], \[product_id#\d+L, _hour#\d+L\], \[", w) for w in per_movement)
+    assert per_hour and len(windows) == len(per_movement) + len(per_hour)
