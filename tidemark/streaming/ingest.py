@@ -152,7 +152,10 @@ def daily_payment_groups(payments: DataFrame, dedupe_delay: str = "3 days") -> D
     Rows without a time or with an amount not above 0 are ignored. Identical
     rows count once: the dedupe key includes the event time, so its state is
     dropped once the event-time watermark passes. Rows with a NULL id are
-    never deduplicated.
+    never deduplicated. As in any watermarked stream, a row arriving more
+    than ``dedupe_delay`` behind the newest event time already seen is
+    treated as late and left out; a backlog consumed in one micro-batch
+    loses nothing.
     """
     valid = payments.where(F.col("updated_at").isNotNull() & (F.col("amount") > 0))
     cols = payments.columns
