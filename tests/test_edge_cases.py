@@ -101,6 +101,7 @@ def test_seed_shop_end_to_end(spark, tmp_path):
     """Ten seed rows in six tables, empty tier-3 tables: the first run loads
     ten rows, a second loads none, and gold holds the expected facts."""
     land = str(tmp_path / "land")
+    # customer names, cities and products are made up for the test
     day = dt.date(2026, 3, 10)
     two_h, one_h = _ts(9, 22), _ts(9, 23)
     _write(spark, land, "shop_customers", [(1, "Asha Rao", "Bengaluru", two_h), (2, "Ravi Nair", "Chennai", two_h)])
