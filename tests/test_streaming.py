@@ -103,3 +103,24 @@ def test_later_arrival_wins_across_micro_batches(spark, tmp_path):
                                   str(root / "bronze"), str(root / "ck"))
     got = sorted(((r["order_item_id"], r["qty"]) for r in table.current().collect()), key=repr)
     assert got == sorted([(1, 9), (None, 1)], key=repr)
+
+
+def test_daily_payments_over_two_runs_equal_one_run(spark, sf_dir, tmp_path):
+    """Payments landing in two files, consumed by two runs of the stream from
+    one checkpoint, give the same days as one run over the whole table."""
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.schemas import shop_schema
+
+    payments = spark.read.parquet(f"{sf_dir}/shop_payments.parquet")
+    land = str(tmp_path / "land")
+    cut = F.col("updated_at") <= F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    payments.where(cut).coalesce(1).write.mode("append").parquet(land)
+    root = str(tmp_path / "state")
+    ingest.stream_daily_payments(spark, land, shop_schema("shop_payments"), root)
+    payments.where(~cut | F.col("updated_at").isNull()).coalesce(1).write.mode("append").parquet(land)
+    twice = ingest.stream_daily_payments(spark, land, shop_schema("shop_payments"), root)
+    once = ingest.stream_daily_payments_job(spark, sf_dir)
+    got = sorted(tuple(r) for r in twice.collect())
+    exp = sorted(tuple(r) for r in once.collect())
+    assert got == exp
