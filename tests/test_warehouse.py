@@ -196,3 +196,23 @@ def test_second_warehouse_refresh_gives_same_counts(spark, small_dir, tmp_path):
     first = sorted(tuple(r) for r in w.refresh_warehouse(warehouse, control, sources).collect())
     second = sorted(tuple(r) for r in w.refresh_warehouse(warehouse, control, sources).collect())
     assert first == second and len(first) == 19
+
+
+def test_failed_load_stops_later_layers(spark, small_dir, tmp_path):
+    sources = ShopSources(spark, small_dir)
+
+    def resolver(name):
+        if name == "shop_refunds":
+            raise RuntimeError("source unavailable")
+        return sources(name)
+
+    warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.init_control(sources.table("load_control"))
+    with pytest.raises(RuntimeError, match="source unavailable"):
+        w.tiered_load(warehouse, resolver, validate=False)
+    rows = {r["source_table"]: r for r in warehouse.control_rows()}
+    # tiers 1 and 2 committed; tier 3 committed only the sources that loaded
+    assert rows["shop_orders"]["target_path"] and rows["shop_refunds"]["target_path"] is None
+    with pytest.raises(RuntimeError):
+        w.refresh_warehouse(w.Warehouse(spark, str(tmp_path / "wh2")), sources.table("load_control"), resolver)
+    assert not (tmp_path / "wh2" / "silver").exists() and not (tmp_path / "wh2" / "gold").exists()
