@@ -211,8 +211,9 @@ def test_failed_load_stops_later_layers(spark, small_dir, tmp_path):
     with pytest.raises(RuntimeError, match="source unavailable"):
         w.tiered_load(warehouse, resolver, validate=False)
     rows = {r["source_table"]: r for r in warehouse.control_rows()}
-    # tiers 1 and 2 committed; tier 3 committed only the sources that loaded
+    # tiers 1 and 2 committed; in tier 3 every source but the failed one committed
     assert rows["shop_orders"]["target_path"] and rows["shop_refunds"]["target_path"] is None
+    assert rows["shop_returns"]["target_path"] and rows["shop_inventory_log"]["target_path"]
     with pytest.raises(RuntimeError):
         w.refresh_warehouse(w.Warehouse(spark, str(tmp_path / "wh2")), sources.table("load_control"), resolver)
     assert not (tmp_path / "wh2" / "silver").exists() and not (tmp_path / "wh2" / "gold").exists()

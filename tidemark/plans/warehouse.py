@@ -310,7 +310,7 @@ def tiered_load(
             raise ValueError(f"no active tables found for tier {tier}")
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             futures = [
-                pool.submit(prepare_load, warehouse, r, sources(r["source_table"]), run_id)
+                pool.submit(lambda r=r: prepare_load(warehouse, r, sources(r["source_table"]), run_id))
                 for r in tier_rows
             ]
             pending, errors = [], []
