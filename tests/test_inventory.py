@@ -17,6 +17,7 @@ CASES = [
     ("daily_stock_movement", inv.daily_stock_movement_job, inv.DAILY_STOCK_MOVEMENT_SQL),
     ("negative_stock_products", inv.negative_stock_products_job, inv.NEGATIVE_STOCK_PRODUCTS_SQL),
     ("late_rows_report", inv.late_rows_report_job, inv.LATE_ROWS_REPORT_SQL),
+    ("stockout_days_by_product", inv.stockout_days_by_product_job, inv.STOCKOUT_DAYS_BY_PRODUCT_SQL),
 ]
 
 

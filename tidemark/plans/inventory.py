@@ -103,6 +103,24 @@ def negative_stock_products(bronze_log: DataFrame) -> DataFrame:
     )
 
 
+def stockout_days_by_product(bronze_log: DataFrame) -> DataFrame:
+    """Per product: days with movements, days that ended with no stock (closing
+    stock at or below zero), the first and last such day and their share.
+
+    Sales on those days understate demand, which is why forecasts leave them
+    out. Built on the per-day movement table, so each product's window holds
+    at most one row per day.
+    """
+    days = daily_stock_movement(bronze_log)
+    out = days.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("days_with_movements"),
+        F.count(F.when(F.col("closing_stock") <= 0, 1)).alias("stockout_days"),
+        F.min(F.when(F.col("closing_stock") <= 0, F.col("day"))).alias("first_stockout_day"),
+        F.max(F.when(F.col("closing_stock") <= 0, F.col("day"))).alias("last_stockout_day"),
+    )
+    return out.withColumn("stockout_share", F.col("stockout_days") / F.col("days_with_movements"))
+
+
 def late_rows_report(log: DataFrame, block_size: int = 10_000) -> DataFrame:
     """Movements a strict watermark load run per block of 10,000 log ids skips."""
     return late_rows(log, "log_id", "updated_at", block_size, ["log_id", "product_id", "updated_at"])
@@ -123,6 +141,10 @@ def negative_stock_products_job(spark: SparkSession, source_dir: str) -> DataFra
     return negative_stock_products(ShopSources(spark, source_dir).bronze("shop_inventory_log"))
 
 
+def stockout_days_by_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockout_days_by_product(ShopSources(spark, source_dir).bronze("shop_inventory_log"))
+
+
 def late_rows_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_rows_report(ShopSources(spark, source_dir).table("shop_inventory_log"))
 
@@ -157,6 +179,18 @@ SELECT product_id, min(updated_at) FILTER (WHERE s < 0) AS first_negative_at, mi
 FROM r GROUP BY product_id HAVING count(*) FILTER (WHERE s < 0) > 0""",
 )
 
+STOCKOUT_DAYS_BY_PRODUCT_SQL = q.with_bronze(
+    ["shop_inventory_log"],
+    """, d AS (SELECT product_id, CAST(timezone('UTC', updated_at) AS DATE) AS day, sum(change_qty) AS net
+       FROM b_inventory_log WHERE product_id IS NOT NULL AND change_qty IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT product_id, day, sum(net) OVER (PARTITION BY product_id ORDER BY day) AS closing_stock FROM d)
+SELECT product_id, count(*) AS days_with_movements, count(*) FILTER (WHERE closing_stock <= 0) AS stockout_days,
+       min(day) FILTER (WHERE closing_stock <= 0) AS first_stockout_day,
+       max(day) FILTER (WHERE closing_stock <= 0) AS last_stockout_day,
+       (count(*) FILTER (WHERE closing_stock <= 0)) / count(*) AS stockout_share
+FROM s GROUP BY product_id""",
+)
+
 LATE_ROWS_REPORT_SQL = """
 WITH l AS (SELECT *, floor((log_id - (SELECT min(log_id) FROM shop_inventory_log)) / 10000) AS blk
            FROM shop_inventory_log WHERE log_id IS NOT NULL),
