@@ -217,3 +217,27 @@ def test_failed_load_stops_later_layers(spark, small_dir, tmp_path):
     with pytest.raises(RuntimeError):
         w.refresh_warehouse(w.Warehouse(spark, str(tmp_path / "wh2")), sources.table("load_control"), resolver)
     assert not (tmp_path / "wh2" / "silver").exists() and not (tmp_path / "wh2" / "gold").exists()
+
+
+def test_control_checkpoints_give_the_same_state(spark, small_dir, tmp_path):
+    from tidemark.operators.incremental import control_current_state
+
+    sources = ShopSources(spark, small_dir)
+    warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.init_control(sources.table("load_control"))
+    orders = sources("shop_orders")
+    cuts = ["2025-06-01", "2025-12-01", "2026-06-01", None]
+    for cut in cuts:
+        def resolver(name, cut=cut):
+            df = sources(name)
+            return df if cut is None else df.where(F.col("updated_at") <= F.lit(cut).cast("timestamp"))
+        w.tiered_load(warehouse, resolver, checkpoint_every=2)
+    assert (tmp_path / "wh" / "control_state").exists()
+    got = sorted(tuple(r) for r in warehouse.current_control().collect())
+    exp = sorted(tuple(r) for r in control_current_state(warehouse.history()).collect())
+    assert got == exp
+    assert {r["run_id"] for r in warehouse.control_rows()} <= {0, 1, 2, 3, 4}
+    assert warehouse.bronze_for_source("shop_orders").count() == (
+        orders.where("updated_at IS NOT NULL AND order_id IS NOT NULL").select("order_id").distinct().count()
+        + orders.where("updated_at IS NOT NULL AND order_id IS NULL").count()
+    )

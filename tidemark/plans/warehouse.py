@@ -68,6 +68,10 @@ HISTORY_READ_SCHEMA = (
     "primary_key string, last_loaded_ts timestamp, is_active boolean, target_path string, run_id bigint"
 )
 
+# A state checkpoint: the current control rows (with the run that wrote each,
+# ``state_run_id``) stored under the run they were taken at.
+STATE_READ_SCHEMA = HISTORY_READ_SCHEMA + ", state_run_id bigint"
+
 SourceResolver = Callable[[str], DataFrame]
 
 
@@ -93,31 +97,63 @@ class Warehouse:
 
     # ------------------------------------------------------------ control
 
+    @property
+    def state_dir(self) -> str:
+        return f"{self.root}/control_state"
+
     def history(self) -> DataFrame:
-        """Every committed control row. Read with the history's own schema, so
-        the many small commit files need no footer reads to infer one."""
-        return (
-            self.spark.read.schema(HISTORY_READ_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.control_dir)
-        )
+        """Every committed control row, partitioned by ``run_id``. Read with the
+        history's own schema, so the small commit files need no footer reads."""
+        return self.spark.read.schema(HISTORY_READ_SCHEMA).parquet(self.control_dir)
 
     def has_history(self) -> bool:
         try:
-            self.history().schema
+            self.history()
             return True
         except AnalysisException:
             return False
 
+    def _state_checkpoint(self) -> tuple[int, DataFrame] | None:
+        """The newest state checkpoint (its run and rows), if one was written."""
+        try:
+            states = self.spark.read.schema(STATE_READ_SCHEMA).parquet(self.state_dir)
+        except AnalysisException:
+            return None
+        newest = states.select(F.max("run_id")).first()[0]
+        if newest is None:
+            return None
+        return newest, states.where(F.col("run_id") == newest).drop("run_id").withColumnRenamed(
+            "state_run_id", "run_id"
+        )
+
     def current_control(self) -> DataFrame:
-        """The current control state: newest history row per (source, target)."""
-        return control_current_state(self.history())
+        """The current control state: newest history row per (source, target).
+
+        When a state checkpoint exists, only it and the commits of later runs
+        are read (the history is partitioned by run, so older commit files are
+        pruned), which keeps the read bounded however many runs accumulate.
+        """
+        checkpoint = self._state_checkpoint()
+        if checkpoint is None:
+            return control_current_state(self.history())
+        run, base = checkpoint
+        newer = self.history().where(F.col("run_id") > F.lit(run))
+        return control_current_state(base.unionByName(newer))
+
+    def checkpoint_control(self) -> None:
+        """Write the current control state as a checkpoint of the newest run."""
+        current = self.current_control()
+        newest = current.select(F.max("run_id")).first()[0]
+        current.withColumn("state_run_id", F.col("run_id")).withColumn(
+            "run_id", F.lit(newest).cast("bigint")
+        ).coalesce(1).write.mode("append").partitionBy("run_id").parquet(self.state_dir)
 
     def control_table(self) -> DataFrame:
         """The current control state with just the seven control columns."""
         return self.current_control().select(*CONTROL_COLUMNS)
 
     def _write_history(self, rows: list[dict], label: str) -> None:
+        """Append control rows to the history (one writer per warehouse)."""
         frame = self.spark.createDataFrame(
             [tuple(r[c] for c in ("source_table", "target_table", "tier", "watermark_col",
                                   "primary_key", "_mark_us", "is_active", "target_path", "run_id"))
@@ -129,9 +165,7 @@ class Warehouse:
             F.timestamp_micros("_mark_us").alias("last_loaded_ts"),
             "is_active", "target_path", "run_id",
         )
-        frame.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.control_dir}/run={rows[0]['run_id']}-{label}-{_token()}"
-        )
+        frame.coalesce(1).write.mode("append").partitionBy("run_id").parquet(self.control_dir)
 
     def init_control(self, control: DataFrame) -> None:
         """Start the history from a control table (run 0) unless one exists."""
@@ -283,6 +317,7 @@ def tiered_load(
     parallelism: int = 4,
     validate: bool = True,
     tiers: list[int] | None = None,
+    checkpoint_every: int = 50,
 ) -> list[LoadResult]:
     """Load every active source, lower tiers first.
 
@@ -293,7 +328,8 @@ def tiered_load(
     marks. With ``validate``, every active source is first checked against
     its declared schema and nothing is written if one fails. Inactive
     sources are never read. Asking for a tier with no active row raises
-    ``ValueError``.
+    ``ValueError``. Every ``checkpoint_every`` runs the current control state
+    is checkpointed, so reading it never scans the whole history.
     """
     rows = warehouse.control_rows()
     active = [r for r in rows if r["is_active"]]
@@ -322,6 +358,8 @@ def tiered_load(
         results.extend(commit_loads(warehouse, pending))
         if errors:
             raise errors[0]
+    if checkpoint_every and run_id % checkpoint_every == 0:
+        warehouse.checkpoint_control()
     return results
 
 
