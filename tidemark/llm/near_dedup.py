@@ -10,10 +10,12 @@ probability of their weighted Jaccard similarity. Only points up to the time by
 which all positions are filled are ever followed.
 
 Documents with equal multisets are reduced to one before anything else. The
-others meet where a band of their signatures agrees. In each such bucket all
-members are paired with a few leaders, never with each other, and each pair is
-verified on the multisets themselves. Classes that still meet in a bucket without a
-link are compared again through new leaders until no further link is found.
+others meet where a band of their signatures agrees. A few members of such a bucket
+are all compared; in a larger one each is compared with a leader, never all with
+each other. Every pair is verified on the multisets themselves. A leader can be
+unlike two members that are alike, so further rounds take the classes found so far
+and compare those that meet where two, then more, bands agree: there the buckets are
+smaller and the leaders closer.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ SIMILARITY = 0.8
 #: 20 bands of 4 positions: a pair at similarity 0.8 misses all of them 3 times in 100,000.
 BANDS, BAND_ROWS = 20, 4
 POSITIONS = BANDS * BAND_ROWS
-#: Rounds of comparing classes that meet in a bucket, at most; each costs as much as the pairs left over.
-ROUNDS = 4
+#: The bands that must agree in each round, as distances from a first one; every band is the first in turn.
+ROUNDS = ((0,), (0, 1), (0, 3), (0, 1, 5), (0, 2, 7), (0, 4, 9))
+#: Members of a bucket that are all compared with each other.
+FEW = 16
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -49,25 +53,42 @@ def multiset(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingles, return_counts=True)
 
 
+def _points(elements: np.ndarray, rate: float, horizon: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Points of a Poisson process for each element: (number of the element, time, hash).
+
+    An element's points don't depend on the others or on the horizon.
+    """
+    owners, times, points = [], [], []
+    owner, clock, drawn, ahead = np.arange(len(elements)), np.zeros(len(elements)), 0, 1
+    while len(owner):
+        turns = np.arange(drawn + 1, drawn + ahead + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        draws = mix(elements[owner][:, None] + turns)
+        waits = np.log(_uniform(draws)) / -rate
+        waits[:, 0] += clock
+        arrivals = np.cumsum(waits, axis=1)
+        row, column = np.nonzero(arrivals <= horizon)
+        owners.append(owner[row])
+        times.append(arrivals[row, column])
+        points.append(mix(draws[row, column]))
+        going_on = arrivals[:, -1] <= horizon
+        owner, clock = owner[going_on], arrivals[going_on, -1]
+        drawn += ahead
+        ahead = 4 + int(1.5 * rate * horizon)
+    return np.concatenate(owners), np.concatenate(times), np.concatenate(points)
+
+
 def signature(shingles: np.ndarray, counts: np.ndarray, positions: int = POSITIONS) -> np.ndarray:
     """Weighted MinHash signature of a multiset that isn't empty."""
-    horizon = (math.log(positions) + 6) / counts.sum()
+    horizon = (math.log(positions) + 4) / counts.sum()
     while True:
         times, points = [], []
         width, below = 1, 0  # a block covers the levels from below + 1 to below + width
         while below < counts.max():
             there = counts > below
-            elements, most = mix(shingles[there] + np.uint64(width)), counts[there]
-            clock, seed = np.zeros(len(elements)), elements
-            while len(elements):
-                seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
-                clock = clock - np.log(_uniform(seed)) / (positions * width)
-                alive = clock <= horizon
-                clock, seed, elements, most = clock[alive], seed[alive], elements[alive], most[alive]
-                point = mix(seed ^ np.uint64(0xD6E8FEB86659FD93))
-                counted = below + _uniform(mix(point)) * width <= most
-                times.append(clock[counted])
-                points.append(point[counted])
+            owner, time, point = _points(mix(shingles[there] + np.uint64(below)), positions * width, horizon)
+            counted = below + _uniform(mix(point)) * width <= counts[there][owner] if width > 1 else slice(None)
+            times.append(time[counted])
+            points.append(point[counted])
             below += width
             width = below
         time, point = np.concatenate(times), np.concatenate(points)
@@ -119,18 +140,25 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """In each bucket, every class's representative paired with the bucket's leader.
+def _pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of members that share a bucket but not yet a class.
 
-    ``members`` has ``bucket``, ``node`` and ``label``. Both choices are smallest
-    values of a hash that changes with the turn, so they are combined before the
-    shuffle and no bucket is gathered in one place.
+    ``members`` has ``bucket``, ``node`` and ``label``. Up to FEW members of a
+    bucket are all paired. In a larger one, every class's representative is
+    paired with the bucket's leader: both are smallest values of a hash that
+    changes with the turn, so they are combined before the shuffle and no bucket
+    is gathered in one place.
     """
     draw = F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn)).alias("draw"), "node", "label")
-    chosen = members.groupBy("bucket", "label").agg(F.min(draw).alias("own"))
-    leaders = chosen.groupBy("bucket").agg(F.min("own").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    pairs = chosen.join(leaders, "bucket").filter("own.label <> leader.label")
-    return pairs.select(F.least("own.node", "leader.node").alias("a"), F.greatest("own.node", "leader.node").alias("b")).distinct()
+    chosen = members.groupBy("bucket", "label").agg(F.min(draw).alias("own"), F.count("*").alias("n"))
+    buckets = chosen.groupBy("bucket").agg(F.min("own").alias("leader"), F.count("*").alias("classes"), F.sum("n").alias("n"))
+    buckets = buckets.filter("classes > 1")
+    led = chosen.select("bucket", "own").join(buckets.filter(F.col("n") > FEW), "bucket").filter("own.label <> leader.label")
+    small = members.join(buckets.filter(F.col("n") <= FEW).select("bucket"), "bucket")
+    other = small.toDF("bucket", *(f"other_{c}" for c in small.columns[1:]))
+    both = small.join(other, (small.bucket == other.bucket) & (F.col("node") < F.col("other_node")) & (F.col("label") != F.col("other_label")))
+    pairs = led.select(F.least("own.node", "leader.node").alias("a"), F.greatest("own.node", "leader.node").alias("b"))
+    return pairs.unionByName(both.select(F.col("node").alias("a"), F.col("other_node").alias("b"))).distinct()
 
 
 def components(nodes: DataFrame, links: DataFrame, path: str) -> DataFrame:
@@ -163,22 +191,25 @@ def _grouped(docs: DataFrame, text_col: str, similarity: float) -> tuple[DataFra
     signed = _written(signed, f"{path}/signed")
 
     contents = signed.filter("__content IS NOT NULL")
-    members = contents.select(F.col("__content").alias("node"), F.explode("__bands").alias("bucket"))
-    members = members.distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = _written(members.join(shared, "bucket"), f"{path}/members")
-    nodes = members.select("node").distinct()
-    texts = contents.select(F.col("__content").alias("node"), text.alias("text")).join(nodes, "node", "left_semi")
+    alike = contents.groupBy(F.col("__content").alias("node")).agg(F.first("__bands").alias("bands"))
+    members = alike.select("node", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    nodes = members.join(shared, "bucket", "left_semi").select("node").distinct()
+    nodes = _written(alike.join(nodes, "node", "left_semi"), f"{path}/nodes")
+    texts = contents.select(F.col("__content").alias("node"), text.alias("text")).join(nodes.select("node"), "node", "left_semi")
     texts = _written(texts.groupBy("node").agg(F.min("text").alias("text")), f"{path}/texts")
 
     labels, links = nodes.select("node", F.col("node").alias("label")), None
-    for turn in range(ROUNDS):
-        pairs = _leader_pairs(members.join(labels, "node"), turn)
+    for turn, distances in enumerate(ROUNDS):
+        agreeing = [F.concat(F.slice("bands", d + 1, BANDS), F.slice("bands", 1, d)) if d else F.col("bands") for d in distances]
+        keys = F.transform(F.arrays_zip(*(band.alias(f"b{k}") for k, band in enumerate(agreeing))), lambda bands: F.xxhash64(bands))
+        members = nodes.join(labels, "node").select("node", "label", F.explode(keys).alias("bucket"))
+        pairs = _pairs(members, turn)
         a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
         verified = pairs.join(a, "a").join(b, "b").filter(_similarity("text_a", "text_b") >= similarity).select("a", "b")
         found = _written(verified, f"{path}/links-{turn}")
         if found.isEmpty():
-            break
+            continue
         links = found if links is None else links.unionByName(found)
         labels = components(nodes, links, f"{path}/round-{turn}")
     return signed, labels
