@@ -61,10 +61,10 @@ def test_levels_follow_late_corrections_across_batches(spark, tmp_path):
     land.mkdir()
     root = str(tmp_path / "state")
     _land(land / "part0.parquet", [(1, 10, 5, _ts(1)), (2, 10, -2, _ts(2)), (None, 11, 4, _ts(3))])
-    first = ingest.stream_inventory_levels(spark, str(land), schema, root)
+    first = ingest.stream_inventory_levels(ingest.read_files(spark, str(land), schema), root)
     assert {r["product_id"]: r["on_hand"] for r in first.collect()} == {10: 3, 11: 4}
     _land(land / "part1.parquet", [(1, 11, 5, _ts(5)), (2, 10, -9, _ts(0)), (3, 10, 1, _ts(6))])
-    levels = ingest.stream_inventory_levels(spark, str(land), schema, root)
+    levels = ingest.stream_inventory_levels(ingest.read_files(spark, str(land), schema), root)
     got = {r["product_id"]: (r["on_hand"], r["movements"]) for r in levels.collect()}
     assert got == {10: (-1, 2), 11: (9, 2)}
 
@@ -96,12 +96,14 @@ def test_later_arrival_wins_across_micro_batches(spark, tmp_path):
     root = tmp_path / "state"
     land(folder / "a.parquet", [(1, 10, 5, 1, Decimal("2.00"), _ts(5)), (1, 10, 5, 3, Decimal("2.00"), _ts(6)),
                                 (None, 10, 5, 1, Decimal("1.00"), _ts(1)), (2, 10, 5, 1, Decimal("1.00"), None)])
-    ingest.ingest_changes(spark, str(folder), schema, ["order_item_id"], "updated_at",
-                          str(root / "bronze"), str(root / "ck"))
+
+    def run():
+        changes = ingest.read_files(spark, str(folder), schema)
+        return ingest.ingest_changes(changes, ["order_item_id"], "updated_at", str(root / "bronze"), str(root / "ck"))
+
+    run()
     land(folder / "b.parquet", [(1, 10, 5, 9, Decimal("2.00"), _ts(2))])
-    table = ingest.ingest_changes(spark, str(folder), schema, ["order_item_id"], "updated_at",
-                                  str(root / "bronze"), str(root / "ck"))
-    got = sorted(((r["order_item_id"], r["qty"]) for r in table.current().collect()), key=repr)
+    got = sorted(((r["order_item_id"], r["qty"]) for r in run().collect()), key=repr)
     assert got == sorted([(1, 9), (None, 1)], key=repr)
 
 
@@ -117,10 +119,54 @@ def test_daily_payments_over_two_runs_equal_one_run(spark, sf_dir, tmp_path):
     cut = F.col("updated_at") <= F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
     payments.where(cut).coalesce(1).write.mode("append").parquet(land)
     root = str(tmp_path / "state")
-    ingest.stream_daily_payments(spark, land, shop_schema("shop_payments"), root)
+    ingest.stream_daily_payments(ingest.read_files(spark, land, shop_schema("shop_payments")), root)
     payments.where(~cut | F.col("updated_at").isNull()).coalesce(1).write.mode("append").parquet(land)
-    twice = ingest.stream_daily_payments(spark, land, shop_schema("shop_payments"), root)
+    twice = ingest.stream_daily_payments(ingest.read_files(spark, land, shop_schema("shop_payments")), root)
     once = ingest.stream_daily_payments_job(spark, sf_dir)
     got = sorted(tuple(r) for r in twice.collect())
     exp = sorted(tuple(r) for r in once.collect())
     assert got == exp
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_tables_stored_as_folders(spark, sf_dir, duck, tmp_path, name, job, sql):
+    for table in ("shop_order_items", "shop_payments", "shop_inventory_log"):
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), duck, sql)
+
+
+def test_empty_tables(spark, sf_dir, tmp_path):
+    for table in ("shop_order_items", "shop_payments", "shop_inventory_log"):
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert [job(spark, str(tmp_path)).count() for _, job, _ in CASES] == [0, 0, 0]
+
+
+def test_two_streams_feed_one_table_and_replays_change_nothing(spark, tmp_path):
+    """Each stream has its own checkpoint, so both begin with micro-batch 0."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromDDL(SCHEMA)
+    for name, rows in (("a", [(1, 10, 5, _ts(1)), (None, 10, 1, _ts(1))]), ("b", [(2, 10, 7, _ts(1)), (1, 11, 6, _ts(0))])):
+        (tmp_path / name).mkdir()
+        _land(tmp_path / name / "part.parquet", rows)
+        changes = ingest.read_files(spark, str(tmp_path / name), schema)
+        bronze = ingest.ingest_changes(changes, ["log_id"], "updated_at", str(tmp_path / "bronze"), str(tmp_path / f"checkpoint-{name}"))
+    expected = {(1, 6), (None, 1), (2, 7)}
+    assert {(r["log_id"], r["change_qty"]) for r in bronze.collect()} == expected
+    # as after a failure between the sink and the checkpoint: the commit of stream b is gone
+    for commit in (tmp_path / "checkpoint-b" / "commits").iterdir():
+        commit.unlink()
+    changes = ingest.read_files(spark, str(tmp_path / "b"), schema)
+    again = ingest.ingest_changes(changes, ["log_id"], "updated_at", str(tmp_path / "bronze"), str(tmp_path / "checkpoint-b"))
+    assert again.count() == 3
+    assert {(r["log_id"], r["change_qty"]) for r in again.collect()} == expected
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    from types import SimpleNamespace
+
+    from tidemark.sources.tables import shared_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://cluster:7077")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))

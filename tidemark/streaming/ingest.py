@@ -4,18 +4,18 @@ Sources are read with ``readStream`` and an explicit schema; the file source's
 checkpoint records which files were consumed, so a restarted query continues
 where it stopped and never reads a file twice.
 
-Sinks use ``foreachBatch`` to upsert each micro-batch into a table of
-immutable snapshots (``SnapshotTable``): every micro-batch writes a new
-snapshot folder named after its batch id and then appends one row to a small
-commit log. A micro-batch replayed after a failure finds its id already
-committed and does nothing, so the sink is exactly-once on top of Spark's
-at-least-once micro-batch execution.
+Sinks use ``foreachBatch`` to store each micro-batch, already reduced to one row
+per key, in a folder of its own (``ChangeTable``). The folder is named after the
+stream and the micro-batch, so a micro-batch that is replayed after a failure
+overwrites its own rows and no others, and streams with separate checkpoints can
+feed one table. A micro-batch costs as much as it holds, however large the table
+has grown; the newest row per key is picked when the table is read.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,72 +24,38 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import upper_code, utc_date
 from tidemark.operators.cleaning import any_null, latest_per_key
-from tidemark.operators.incremental import dedupe_batch, merge_upsert
+from tidemark.operators.incremental import dedupe_batch
+from tidemark.sources.schemas import SHOP_KEYS, shop_schema
+from tidemark.sources.tables import is_folder, new_run_dir, table_path
 
+ARRIVED = "_arrived"
 
-class SnapshotTable:
-    """A table kept as numbered snapshots plus an append-only commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+class ChangeTable:
+    """A table kept as the changes of each micro-batch, in arrival order."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
-    @property
-    def log_dir(self) -> str:
-        return f"{self.root}/_commits"
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch, replacing what an earlier attempt at it left."""
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        arrived = batch.withColumn(ARRIVED, F.lit(time.time_ns() // 1000))
+        arrived.write.mode("overwrite").parquet(f"{self.root}/stream={stream}/batch={batch_id}")
 
-    def _log(self) -> DataFrame | None:
+    def changes(self) -> DataFrame:
+        """All stored changes, with the time at which their micro-batch arrived."""
+        schema = T.StructType([*self.schema.fields, T.StructField(ARRIVED, T.LongType())])
         try:
-            log = self.spark.read.option("recursiveFileLookup", "true").parquet(self.log_dir)
-            log.schema
-            return log
-        except AnalysisException:
-            return None
-
-    def latest(self) -> tuple[int, str] | None:
-        """(batch id, path) of the newest committed snapshot, if any."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("batch_id").desc()).select("batch_id", "path").first()
-        return (row["batch_id"], row["path"]) if row else None
-
-    def current(self) -> DataFrame | None:
-        latest = self.latest()
-        return self.spark.read.parquet(latest[1]) if latest else None
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The newest snapshot committed by an earlier micro-batch, if any."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
-        return self.spark.read.parquet(row["path"]) if row else None
-
-    def is_committed(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
-
-    def commit(self, batch_id: int, df: DataFrame) -> None:
-        """Write ``df`` as the snapshot of ``batch_id``, then record it."""
-        path = f"{self.root}/batch={batch_id}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_dir}/{batch_id}-{uuid.uuid4().hex}")
-
-
-def upsert_sink(
-    table: SnapshotTable,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges each micro-batch into ``table``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id) or batch.isEmpty():
-            return
-        table.commit(batch_id, merge(table.current(), batch))
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.root)
+        except AnalysisException:  # nothing has arrived yet
+            return self.spark.createDataFrame([], schema)
 
-    return sink
+    def current(self, keys: Sequence[str], order_col: str = ARRIVED, null_keys: str = "keep") -> DataFrame:
+        """The last row per key by ``order_col``, as in ``latest_per_key``."""
+        return latest_per_key(self.changes(), keys, order_col, null_keys=null_keys).drop(ARRIVED)
 
 
 def run_available(stream: DataFrame, sink, checkpoint: str) -> None:
@@ -108,39 +74,33 @@ def read_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob
     return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
 
 
-# ---------------------------------------------------------------- change ingestion
-
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A stream over the source table ``name``, stored as one file or as a folder of files."""
+    if is_folder(spark, table_path(source_dir, name)):
+        return read_files(spark, table_path(source_dir, name), shop_schema(name))
+    return read_files(spark, source_dir, shop_schema(name), f"{name}.parquet")
 
-def arrival_order_merge(keys: Sequence[str], watermark_col: str):
-    """Merge for change rows: within a micro-batch the newest row per key wins;
-    across micro-batches the later arrival replaces the earlier whole."""
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        changes = dedupe_batch(batch.where(F.col(watermark_col).isNotNull()), keys, watermark_col)
-        return changes if current is None else merge_upsert(current, changes, keys)
-
-    return merge
+# ---------------------------------------------------------------- change ingestion
 
 
 def ingest_changes(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    keys: Sequence[str],
-    watermark_col: str,
-    bronze_root: str,
-    checkpoint: str,
-    file_glob: str = "*.parquet",
-) -> SnapshotTable:
-    """Ingest change files into bronze, keeping the newest row per key.
-
-    Rows without a watermark are dropped; NULL-key rows are all kept. Runs
-    until the files available now are consumed; call again to continue.
+    stream: DataFrame, keys: Sequence[str], watermark_col: str, bronze_root: str, checkpoint: str
+) -> DataFrame:
+    """Ingest a stream of change rows into bronze and return bronze.
+
+    Within a micro-batch the newest row per key wins; a later arrival replaces
+    an earlier one whole. Rows without a watermark are dropped; NULL-key rows
+    are all kept. Runs until the files available now are consumed; call again
+    to continue.
     """
-    table = SnapshotTable(spark, bronze_root)
-    stream = read_files(spark, folder, schema, file_glob)
-    run_available(stream, upsert_sink(table, arrival_order_merge(list(keys), watermark_col)), checkpoint)
-    return table
+    table = ChangeTable(stream.sparkSession, bronze_root, stream.schema)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.store(dedupe_batch(batch.where(F.col(watermark_col).isNotNull()), keys, watermark_col), batch_id)
+
+    run_available(stream, sink, checkpoint)
+    return table.current(keys)
 
 
 # ---------------------------------------------------------------- daily payments
@@ -152,10 +112,10 @@ def daily_payment_groups(payments: DataFrame, dedupe_delay: str = "3 days") -> D
     Rows without a time or with an amount not above 0 are ignored. Identical
     rows count once: the dedupe key includes the event time, so its state is
     dropped once the event-time watermark passes. Rows with a NULL id are
-    never deduplicated. As in any watermarked stream, a row arriving more
-    than ``dedupe_delay`` behind the newest event time already seen is
-    treated as late and left out; a backlog consumed in one micro-batch
-    loses nothing.
+    never deduplicated. ``dedupe_delay`` bounds the state: a row arriving
+    further behind the newest event time already seen is left out, so set it
+    to the longest delay that payments can have. A backlog consumed in one
+    micro-batch loses nothing.
     """
     valid = payments.where(F.col("updated_at").isNotNull() & (F.col("amount") > 0))
     cols = payments.columns
@@ -171,19 +131,6 @@ def daily_payment_groups(payments: DataFrame, dedupe_delay: str = "3 days") -> D
     ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
 
 
-def _replace_groups(keys: Sequence[str]):
-    """Merge for an update-mode aggregate: emitted groups replace stored ones."""
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select(F.col("w.start").alias("window_start"), *[c for c in batch.columns if c != "w"])
-        if current is None:
-            return rows
-        stale = current.join(rows.select(*keys), [current[k].eqNullSafe(rows[k]) for k in keys], "left_anti")
-        return stale.unionByName(rows)
-
-    return merge
-
-
 def daily_payments_from_groups(groups: DataFrame) -> DataFrame:
     """Per day: payments, exact amount and distinct cleaned methods."""
     return groups.groupBy(utc_date("window_start").alias("day")).agg(
@@ -193,49 +140,29 @@ def daily_payments_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_payments(
-    spark: SparkSession, folder: str, schema: T.StructType, state_root: str, file_glob: str = "*.parquet"
-) -> DataFrame:
-    """Aggregate valid payments per day from a stream of payment files.
+def stream_daily_payments(payments: DataFrame, state_root: str, dedupe_delay: str = "3 days") -> DataFrame:
+    """Aggregate valid payments per day from a stream of payments.
 
-    The streaming state holds one group per (day, method) plus the dedupe
-    keys still inside the watermark; groups are upserted into a snapshot
-    table, from which the per-day report is a small batch aggregate.
+    The streaming state holds one group per (day, method) plus the dedupe keys
+    still inside ``dedupe_delay``. Each micro-batch stores the groups it
+    changed; the per-day report is a small aggregate over the latest of each.
     """
-    table = SnapshotTable(spark, f"{state_root}/groups")
-    groups = daily_payment_groups(read_files(spark, folder, schema, file_glob))
+    groups = daily_payment_groups(payments, dedupe_delay).select(F.col("w.start").alias("window_start"), "method", "payments", "amount")
+    table = ChangeTable(payments.sparkSession, f"{state_root}/groups", groups.schema)
     query = (
         groups.writeStream.outputMode("update")
-        .foreachBatch(upsert_sink(table, _replace_groups(["window_start", "method"])))
+        .foreachBatch(table.store)
         .option("checkpointLocation", f"{state_root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = table.current()
-    if current is None:
-        return spark.createDataFrame([], "day date, payments bigint, amount decimal(20,2), methods bigint")
-    return daily_payments_from_groups(current)
+    return daily_payments_from_groups(table.current(["window_start", "method"], null_keys="group"))
 
 
 # ---------------------------------------------------------------- inventory levels
 
 
-def newest_wins_merge(keys: Sequence[str], watermark_col: str):
-    """Merge keeping, per non-NULL key, the row with the largest watermark
-    across everything seen so far; NULL-key rows all kept."""
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        fresh = batch.where(F.col(watermark_col).isNotNull())
-        if current is None:
-            return dedupe_batch(fresh, keys, watermark_col)
-        both = current.unionByName(fresh)
-        keyed = latest_per_key(both.where(~any_null(keys)), keys, watermark_col)
-        return keyed.unionByName(both.where(any_null(keys)))
-
-    return merge
-
-
 def levels_from_movements(movements: DataFrame) -> DataFrame:
     """Stock on hand, movement count and last movement time per product."""
     return (
@@ -249,95 +176,40 @@ def levels_from_movements(movements: DataFrame) -> DataFrame:
     )
 
 
-class InventoryLevels:
-    """Per-product stock levels kept current from a stream of movements.
+def stream_inventory_levels(movements: DataFrame, state_root: str) -> DataFrame:
+    """Consume the movements available now and return the stock levels.
 
-    State is two snapshot tables: the movements (newest row per log id) and
-    the levels. Each micro-batch rewrites the movements and recomputes the
-    levels only of the products it touched, either as their new or their
-    previous product.
+    A movement sent again counts once, as its newest version. Each micro-batch
+    is stored with one row per movement; the levels are summed from the newest
+    versions when they are read.
     """
+    table = ChangeTable(movements.sparkSession, f"{state_root}/movements", movements.schema)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.movements = SnapshotTable(spark, f"{root}/movements")
-        self.levels = SnapshotTable(spark, f"{root}/levels")
-        self._merge = newest_wins_merge(["log_id"], "updated_at")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.levels.is_committed(batch_id) or batch.isEmpty():
-            return
-        before = self.movements.before(batch_id)
-        if not self.movements.is_committed(batch_id):
-            self.movements.commit(batch_id, self._merge(before, batch))
-        latest = self.movements.current()
-        old_levels = self.levels.current()
-        if old_levels is None or before is None:
-            new_levels = levels_from_movements(latest)
-        else:
-            ids = batch.where(F.col("log_id").isNotNull()).select("log_id").distinct()
-            prior = before.join(ids, "log_id", "left_semi").select("product_id")
-            affected = (
-                batch.select("product_id").unionByName(prior)
-                .where(F.col("product_id").isNotNull()).distinct()
-            )
-            kept = old_levels.join(affected, "product_id", "left_anti")
-            recomputed = levels_from_movements(latest.join(affected, "product_id", "left_semi"))
-            new_levels = kept.unionByName(recomputed)
-        self.levels.commit(batch_id, new_levels)
-
-
-def stream_inventory_levels(
-    spark: SparkSession, folder: str, schema: T.StructType, state_root: str, file_glob: str = "*.parquet"
-) -> DataFrame:
-    """Consume the movement files available now and return the current levels."""
-    sink = InventoryLevels(spark, state_root)
-    run_available(read_files(spark, folder, schema, file_glob), sink, f"{state_root}/checkpoint")
-    current = sink.levels.current()
-    if current is None:
-        return spark.createDataFrame(
-            [], "product_id bigint, on_hand bigint, movements bigint, last_movement_at timestamp"
-        )
-    return current
-
-
-# ---------------------------------------------------------------- jobs
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.store(dedupe_batch(batch.where(F.col("updated_at").isNotNull()), ["log_id"], "updated_at"), batch_id)
 
+    run_available(movements, sink, f"{state_root}/checkpoint")
+    return levels_from_movements(table.current(["log_id"], "updated_at"))
 
-def _state_root(spark: SparkSession, label: str) -> str:
-    from tidemark.sources.tables import new_run_dir
 
-    return new_run_dir(spark, label)
+# ---------------------------------------------------------------- jobs
 
 
 def stream_ingest_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order-line files of ``source_dir`` into bronze and return it."""
-    from tidemark.sources.schemas import SHOP_KEYS, shop_schema
-
-    root = _state_root(spark, "stream-ingest")
-    table = ingest_changes(
-        spark, source_dir, shop_schema("shop_order_items"), [SHOP_KEYS["shop_order_items"]],
-        "updated_at", f"{root}/bronze", f"{root}/checkpoint", "shop_order_items.parquet",
-    )
-    return table.current()
+    """Stream the order lines of ``source_dir`` into bronze and return it."""
+    root = new_run_dir(spark, "stream-ingest")
+    items = read_table(spark, source_dir, "shop_order_items")
+    return ingest_changes(items, [SHOP_KEYS["shop_order_items"]], "updated_at", f"{root}/bronze", f"{root}/checkpoint")
 
 
 def stream_daily_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tidemark.sources.schemas import shop_schema
-
-    return stream_daily_payments(
-        spark, source_dir, shop_schema("shop_payments"), _state_root(spark, "stream-payments"),
-        "shop_payments.parquet",
-    )
+    """Valid payments per day, from a stream of the payments of ``source_dir``."""
+    return stream_daily_payments(read_table(spark, source_dir, "shop_payments"), new_run_dir(spark, "stream-payments"))
 
 
 def stream_inventory_levels_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tidemark.sources.schemas import shop_schema
-
-    return stream_inventory_levels(
-        spark, source_dir, shop_schema("shop_inventory_log"), _state_root(spark, "stream-inventory"),
-        "shop_inventory_log.parquet",
-    )
+    """Stock levels per product, from a stream of the movements of ``source_dir``."""
+    return stream_inventory_levels(read_table(spark, source_dir, "shop_inventory_log"), new_run_dir(spark, "stream-inventory"))
 
 
 # ---------------------------------------------------------------- expected SQL
