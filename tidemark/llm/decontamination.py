@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
@@ -106,20 +107,19 @@ def contained_items(
     """
     sc = benchmark.sparkSession.sparkContext
     kind = ArrayType(StructType().add(item_id_col, benchmark.schema[item_id_col].dataType).add("containment", DoubleType()))
-    columns = []
-    for ids, texts in item_blocks(benchmark, item_id_col, text_col):
-        block = sc.broadcast((ids, texts))
 
+    def finder(block: Broadcast) -> Column:
         @F.pandas_udf(kind)
-        def find(batches: Iterator[pd.Series], block=block) -> Iterator[pd.Series]:
+        def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             ids, texts = block.value
             index = ItemIndex(texts, containment)
             for batch in batches:
                 found = index.contained(batch.tolist())
                 yield pd.Series([[{item_id_col: ids[i], "containment": share} for i, share in items] for items in found], dtype=object)
 
-        columns.append(find(text))
-    return columns
+        return find(text)
+
+    return [finder(sc.broadcast(block)) for block in item_blocks(benchmark, item_id_col, text_col)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id") -> DataFrame:
