@@ -1,5 +1,5 @@
 """Hand-built edge cases of the cleaning rules and the fact, and the whole
-pipeline on a ten-row seed shop."""
+pipeline on a small bicycle shop."""
 
 from __future__ import annotations
 
@@ -97,39 +97,46 @@ def _write(spark, folder, table, rows):
     frame(spark, table, rows).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
 
 
-def test_seed_shop_end_to_end(spark, tmp_path):
-    """Ten seed rows in six tables, empty tier-3 tables: the first run loads
-    ten rows, a second loads none, and gold holds the expected facts."""
-    land = str(tmp_path / "land")
-    # customer names, cities and products are made up for the test
-    day = dt.date(2026, 3, 10)
-    two_h, one_h = _ts(9, 22), _ts(9, 23)
-    _write(spark, land, "shop_customers", [(1, "Asha Rao", "Bengaluru", two_h), (2, "Ravi Nair", "Chennai", two_h)])
-    _write(spark, land, "shop_products", [(101, "Wireless Mouse", 1, two_h), (102, "Mechanical Keyboard", 1, two_h)])
-    _write(spark, land, "shop_categories", [(1, "Electronics", two_h)])
-    _write(spark, land, "shop_orders", [(5001, 1, day, "PLACED", one_h), (5002, 2, day, "PLACED", one_h)])
-    _write(spark, land, "shop_order_items", [(9001, 5001, 101, 1, Decimal("1499.00"), one_h),
-                                             (9002, 5002, 102, 2, Decimal("3499.00"), one_h)])
-    _write(spark, land, "shop_payments", [(7001, 5001, Decimal("1499.00"), "UPI", one_h)])
-    for t in SHOP_TABLES[6:]:
-        _write(spark, land, t, [])
-    tiers = {"shop_customers": 1, "shop_products": 1, "shop_categories": 1, "shop_orders": 2,
-             "shop_order_items": 2, "shop_payments": 2}
+def test_small_shop_end_to_end(spark, tmp_path):
+    """A made-up bicycle shop: the first run loads every row, a second none, a
+    third only what changed, and gold follows."""
     from tidemark.sources.schemas import SHOP_KEYS
 
-    specs = [w.SourceSpec(t, "bronze." + t.removeprefix("shop_"), tiers.get(t, 3), SHOP_KEYS[t]) for t in SHOP_TABLES]
+    land = str(tmp_path / "land")
+    rows = {
+        "shop_customers": [(31, "lise moen", "Bergen", _ts(2)), (32, "tor vik", None, _ts(3)), (33, "no orders", "Voss", _ts(3))],
+        "shop_products": [(71, " Bell", 5, _ts(1)), (72, "Tyre 28", 6, _ts(1)), (73, "Pump", 9, _ts(1))],
+        "shop_categories": [(5, "Small parts", _ts(1)), (6, "Wheels", _ts(1))],
+        "shop_orders": [(801, 31, dt.date(2026, 2, 27), "shipped", _ts(4)), (802, 32, dt.date(2026, 2, 28), "placed", _ts(4)),
+                        (803, None, dt.date(2026, 2, 28), "placed", _ts(4))],
+        "shop_order_items": [(1, 801, 71, 3, Decimal("4.50"), _ts(4)), (2, 801, 72, 2, Decimal("31.00"), _ts(4)),
+                             (3, 802, 73, 1, Decimal("18.25"), _ts(4)), (4, 803, 71, 1, Decimal("4.50"), _ts(4))],
+        "shop_payments": [(1, 801, Decimal("50.00"), "card", _ts(5)), (2, 801, Decimal("25.50"), "card", _ts(5))],
+    }
+    for table in SHOP_TABLES:
+        _write(spark, land, table, rows.get(table, []))
+    specs = [w.SourceSpec(t, "bronze." + t.removeprefix("shop_"), 1 if t in rows else 2, SHOP_KEYS[t]) for t in SHOP_TABLES]
     warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
-    control = w.register_sources(warehouse, specs)
+    w.register_sources(warehouse, specs)
     sources = ShopSources(spark, land)
-    first = w.tiered_load(warehouse, sources)
-    assert sum(r.rows_loaded for r in first) == 10
-    assert all(r.target_path is None for r in first if r.tier == 3)
-    assert sum(r.rows_loaded for r in w.tiered_load(warehouse, sources)) == 0
-    w.refresh_silver(warehouse)
-    counts = {r["table_name"]: r["row_count"] for r in w.refresh_gold(warehouse, "2026-01-01", "2026-12-31").collect()}
-    assert counts == {"dim_customer": 2, "dim_product": 2, "dim_date": 365, "fact_orders": 2}
-    fact = {r["order_id"]: r for r in warehouse.spark.read.parquet(warehouse.layer_path("gold", "fact_orders")).collect()}
-    assert (fact[5001]["line_total"], fact[5001]["total_paid"]) == (Decimal("1499.00"), 1499.0)
-    assert (fact[5002]["line_total"], fact[5002]["total_paid"]) == (Decimal("6998.00"), 0.0)
-    assert fact[5002]["customer_sk"] == sha("2") and fact[5002]["order_date_sk"] == 20260310
-    assert control.count() == 10
+
+    def load() -> int:
+        return sum(r.rows_loaded for r in w.tiered_load(warehouse, sources))
+
+    def fact() -> dict:
+        w.refresh_silver(warehouse)
+        counts = {r["table_name"]: r["row_count"] for r in w.refresh_gold(warehouse, "2026-02-01", "2026-02-28").collect()}
+        assert counts["dim_customer"] == 3 and counts["dim_product"] == 3 and counts["dim_date"] == 28
+        gold = spark.read.parquet(warehouse.layer_path("gold", "fact_orders"))
+        return {r["order_item_id"]: (r["line_total"], r["total_paid"], r["order_date_sk"], r["status"], r["customer_sk"]) for r in gold.collect()}
+
+    assert load() == sum(map(len, rows.values()))
+    assert fact() == {
+        1: (Decimal("13.50"), 75.5, 20260227, "SHIPPED", sha("31")),
+        2: (Decimal("62.00"), 75.5, 20260227, "SHIPPED", sha("31")),
+        3: (Decimal("18.25"), 0.0, 20260228, "PLACED", sha("32")),
+    }
+    assert load() == 0
+    frame(spark, "shop_payments", [(3, 802, Decimal("18.25"), "upi", _ts(9))]).write.mode("append").parquet(f"{land}/shop_payments.parquet")
+    assert load() == 1
+    assert fact()[3][1] == 18.25

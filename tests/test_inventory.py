@@ -47,3 +47,14 @@ def test_running_stock_equals_plain_window(spark):
     exp = {(r["log_id"], r["product_id"]): r["s"]
            for r in df.withColumn("s", F.sum("change_qty").over(w)).collect()}
     assert got == exp
+
+
+def test_an_empty_product_is_out_of_stock_until_its_next_movement(spark):
+    def at(day):
+        return dt.datetime(2026, 1, day, 12, tzinfo=dt.timezone.utc)
+
+    rows = [(1, 1, 5, at(1)), (2, 1, -5, at(3)), (3, 1, 4, at(8)), (4, 2, -1, at(9)), (5, 3, 2, at(10))]
+    log = spark.createDataFrame(rows, "log_id long, product_id long, change_qty int, updated_at timestamp")
+    found = {r["product_id"]: tuple(r)[1:] for r in inv.stockout_days_by_product(log).collect()}
+    day = lambda n: dt.date(2026, 1, n)
+    assert found == {1: (10, 5, day(3), day(7), 0.5), 2: (2, 2, day(9), day(10), 1.0), 3: (1, 0, None, None, 0.0)}

@@ -115,6 +115,51 @@ def test_month_left_without_rows_is_emptied(spark, tmp_path):
     assert got == {202601: 1, 202603: 1}
 
 
+def test_dated_orders_leave_the_month_without_dates(spark, tmp_path):
+    """A first date empties the month of undated rows, an arriving customer
+    fills in the key, and a renamed product rewrites nothing."""
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from tidemark.plans.retail import ShopFrames
+    from tidemark.sources.schemas import SHOP_TABLE_DDL
+
+    def frame(table, rows):
+        return spark.createDataFrame(rows, T.StructType.fromDDL(SHOP_TABLE_DDL[table]))
+
+    tables = ["customers", "products", "categories", "orders", "order_items", "payments"]
+    shop = {
+        "customers": [(1, "a", "x", _ts(1))],
+        "products": [(7, "p", 1, _ts(1))],
+        "categories": [(1, "c", _ts(1))],
+        "orders": [(100, 1, None, "PLACED", _ts(1)), (200, 2, dt.date(2026, 2, 5), "PLACED", _ts(1))],
+        "order_items": [(1, 100, 7, 1, Decimal("2.00"), _ts(1)), (2, 200, 7, 1, Decimal("3.00"), _ts(1))],
+        "payments": [],
+    }
+    path = str(tmp_path / "fact")
+
+    def frames(rows):
+        return ShopFrames(*(frame(f"shop_{t}", rows.get(t, [])) for t in tables))
+
+    def merge(changes):
+        for table, rows in changes.items():
+            ids = {row[0] for row in rows}
+            shop[table] = [row for row in shop[table] if row[0] not in ids] + rows
+        return merges.merge_fact_by_month(spark, path, frames(shop), frames(changes), str(tmp_path / "stage"))
+
+    def lines():
+        return {r["order_month"]: r["lines"] for r in merges.fact_month_summary(spark.read.parquet(path)).collect()}
+
+    merges.write_fact_by_month(retail_fact(spark, frames(shop)), path)
+    assert lines() == {None: 1, 202602: 1}
+    merge({"orders": [(100, 1, dt.date(2026, 3, 1), "PLACED", _ts(9))]})
+    assert lines() == {202602: 1, 202603: 1}
+    assert merge({"products": [(7, "new name", 1, _ts(10))]}) == []
+    assert merge({"customers": [(2, "late", "y", _ts(11))]}) == [202602]
+    assert spark.read.parquet(path).where("customer_sk IS NULL").count() == 0
+
+
 def retail_fact(spark, frames):
     from tidemark.plans.retail import ShopModel
 

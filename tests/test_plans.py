@@ -39,12 +39,23 @@ def _formatted(df) -> str:
     return buf.getvalue()
 
 
+REVENUE_REPORTS = [
+    "daily_revenue", "month_over_month_revenue", "weekend_vs_weekday_sales", "basket_size_distribution",
+    "order_value_quantiles", "customer_lifetime_value",
+]
+
+
+@pytest.mark.parametrize("name", REVENUE_REPORTS)
+def test_reports_without_a_product_column_read_no_products(spark, small_dir, name):
+    plan = _formatted(getattr(reports, f"{name}_job")(spark, small_dir))
+    assert "shop_products.parquet" not in plan and "shop_categories.parquet" not in plan
+
+
 def test_daily_revenue_prunes_columns_and_pushes_filters(spark, small_dir):
     plan = _formatted(reports.daily_revenue_job(spark, small_dir))
     # the customer key and the payment total are unused and their lookups are
     # unique per key, so the optimizer drops those joins and never scans them
     assert "shop_customers.parquet" not in plan and "shop_payments.parquet" not in plan
-    assert "ReadSchema: struct<product_id:bigint,category_id:bigint,updated_at:timestamp>" in plan
     assert "PushedFilters: [IsNotNull(updated_at), IsNotNull(order_item_id)]" in plan
 
 

@@ -47,28 +47,23 @@ def _ts(day):
     return dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
 
 
-# customer names and cities in these tests are made up
-
-
-def test_latest_customer_row_wins(spark):
-    df = spark.createDataFrame(
-        [(1, "asha rao", "bengaluru", _ts(1)), (1, "Asha Rao", "Bengaluru", _ts(5))], CUSTOMER_SCHEMA
-    )
-    rows = retail.clean_customers(df).collect()
-    assert len(rows) == 1
-    assert rows[0]["updated_at"].day == 5
-
-
-def test_names_are_trimmed_and_title_cased(spark):
-    df = spark.createDataFrame([(1, "  asha rao  ", "  bengaluru  ", _ts(1))], CUSTOMER_SCHEMA)
-    row = retail.clean_customers(df).first()
-    assert (row["name"], row["city"]) == ("Asha Rao", "Bengaluru")
-
-
-def test_missing_city_is_kept_and_flagged(spark):
-    df = spark.createDataFrame([(2, "Ravi Nair", None, _ts(1))], CUSTOMER_SCHEMA)
-    row = retail.clean_customers(df).first()
-    assert row["city"] is None and row["is_city_missing"] is True
+def test_newest_version_of_each_customer_is_cleaned(spark):
+    """Made-up customers: versions out of order, padded names, and cities missing in two ways."""
+    versions = [
+        (11, "OLD NAME", "Oslo", _ts(3)),
+        (11, "   ingrid   dahl ", " tromsø", _ts(20)),
+        (11, "ingrid dahl", "Oslo", _ts(8)),
+        (12, "PELLE", "Malmö", _ts(2)),
+        (12, "pelle svensson", None, _ts(2) + dt.timedelta(hours=1)),
+        (13, "Bo", "", _ts(1)),
+    ]
+    cleaned = retail.clean_customers(spark.createDataFrame(versions, CUSTOMER_SCHEMA))
+    found = {r["customer_id"]: (r["name"], r["city"], r["is_city_missing"]) for r in cleaned.collect()}
+    assert found == {
+        11: ("Ingrid   Dahl", "Tromsø", False),
+        12: ("Pelle Svensson", None, True),
+        13: ("Bo", "", False),
+    }
 
 
 def test_odd_customer_rows(spark):

@@ -10,7 +10,6 @@ from tidemark.functions.columns import (
     month_key,
     restrict_domain,
     surrogate_key,
-    timestamp_cast,
     title_text,
     to_utc_datetime,
     trim_text,
@@ -30,7 +29,6 @@ __all__ = [
     "month_key",
     "restrict_domain",
     "surrogate_key",
-    "timestamp_cast",
     "title_text",
     "to_utc_datetime",
     "trim_text",

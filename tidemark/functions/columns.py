@@ -161,8 +161,3 @@ def epoch_micros(value) -> int | None:
         return value
     delta = to_utc_datetime(value) - _EPOCH
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
-def timestamp_cast(c: ColumnOrName, to_type: str) -> Column:
-    """Cast a timestamp to text or text to a timestamp, keeping microseconds."""
-    return _col(c).cast(to_type)

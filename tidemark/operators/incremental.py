@@ -50,10 +50,24 @@ def mark_literal(value, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampType):
         return ts_literal(value)
     if isinstance(data_type, T.DateType):
-        return F.lit(value).cast("date")
+        return F.lit(to_utc_datetime(value).date())
     return F.lit(value).cast(data_type)
 
 
+def watermark_micros(df: DataFrame, watermark_col: str) -> Column:
+    """A watermark column as microseconds since the epoch, the form in which marks are stored.
+
+    Dates and zone-less timestamps are taken as UTC, as ``mark_literal`` does,
+    whatever the session's time zone.
+    """
+    wm, data_type = F.col(watermark_col), df.schema[watermark_col].dataType
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(wm).cast("long") * F.lit(86_400_000_000)
+    if isinstance(data_type, T.TimestampNTZType):
+        wm = F.concat(wm.cast("string"), F.lit("Z"))
+    return F.unix_micros(wm.cast("timestamp"))
+
+
 def incremental_scan(df: DataFrame, watermark_col: str, since) -> DataFrame:
     """Rows whose watermark is strictly above ``since``; NULL watermarks never pass.
 

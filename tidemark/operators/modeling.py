@@ -47,14 +47,6 @@ def sum_by_key(
     return df.groupBy(*_as_list(keys)).agg(F.sum(measure).alias(alias or measure))
 
 
-def join_child_total(
-    parent: DataFrame, child: DataFrame, key: str, measure: str, alias: str | None = None
-) -> DataFrame:
-    """Sum a child table per key before joining, so the parent does not fan out."""
-    totals = sum_by_key(child.where(F.col(key).isNotNull()), key, measure, alias)
-    return parent.join(totals, key, "left")
-
-
 def join_header_lines(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     """Put header columns on each line; unmatched lines and headers drop out."""
     return lines.join(headers, key, "inner")

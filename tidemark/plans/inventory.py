@@ -10,6 +10,8 @@ within its own bucket. No task ever sorts all movements of one product.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,22 +105,42 @@ def negative_stock_products(bronze_log: DataFrame) -> DataFrame:
     )
 
 
+def last_movement_day(bronze_log: DataFrame) -> dt.date | None:
+    """The UTC day of the newest movement of any product."""
+    return _movements(bronze_log).select(F.max(utc_date("updated_at"))).first()[0]
+
+
+def stock_spans(bronze_log: DataFrame, until: dt.date | None) -> DataFrame:
+    """Per product and day with movements: the closing stock and the last day it held.
+
+    A closing stock holds until the day before the next movement, the newest
+    one up to ``until``. Built on the per-day movement table, so each
+    product's window holds at most one row per day.
+    """
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    following = F.date_sub(F.lead("day").over(by_day), 1)
+    last = F.greatest(F.col("day"), F.lit(until).cast("date"))
+    return daily_stock_movement(bronze_log).select("product_id", "day", "closing_stock", F.coalesce(following, last).alias("last_day"))
+
+
 def stockout_days_by_product(bronze_log: DataFrame) -> DataFrame:
-    """Per product: days with movements, days that ended with no stock (closing
-    stock at or below zero), the first and last such day and their share.
+    """Per product: days from its first movement to the end of the log, how many
+    of them ended with no stock (at or below zero), the first and last such day
+    and their share.
 
-    Sales on those days understate demand, which is why forecasts leave them
-    out. Built on the per-day movement table, so each product's window holds
-    at most one row per day.
+    Days without movements count as the day before them, so a product that
+    stays empty is out of stock every day. Sales on those days understate
+    demand, which is why forecasts leave them out.
     """
-    days = daily_stock_movement(bronze_log)
-    out = days.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("days_with_movements"),
-        F.count(F.when(F.col("closing_stock") <= 0, 1)).alias("stockout_days"),
-        F.min(F.when(F.col("closing_stock") <= 0, F.col("day"))).alias("first_stockout_day"),
-        F.max(F.when(F.col("closing_stock") <= 0, F.col("day"))).alias("last_stockout_day"),
+    spans = stock_spans(bronze_log, last_movement_day(bronze_log)).withColumn("days", F.datediff("last_day", "day") + 1)
+    empty = F.col("closing_stock") <= 0
+    out = spans.groupBy("product_id").agg(
+        F.sum("days").alias("days_covered"),
+        F.coalesce(F.sum(F.when(empty, F.col("days"))), F.lit(0)).alias("stockout_days"),
+        F.min(F.when(empty, F.col("day"))).alias("first_stockout_day"),
+        F.max(F.when(empty, F.col("last_day"))).alias("last_stockout_day"),
     )
-    return out.withColumn("stockout_share", F.col("stockout_days") / F.col("days_with_movements"))
+    return out.withColumn("stockout_share", F.col("stockout_days") / F.col("days_covered"))
 
 
 def late_rows_report(log: DataFrame, block_size: int = 10_000) -> DataFrame:
@@ -183,12 +205,15 @@ STOCKOUT_DAYS_BY_PRODUCT_SQL = q.with_bronze(
     ["shop_inventory_log"],
     """, d AS (SELECT product_id, CAST(timezone('UTC', updated_at) AS DATE) AS day, sum(change_qty) AS net
        FROM b_inventory_log WHERE product_id IS NOT NULL AND change_qty IS NOT NULL GROUP BY 1, 2),
-s AS (SELECT product_id, day, sum(net) OVER (PARTITION BY product_id ORDER BY day) AS closing_stock FROM d)
-SELECT product_id, count(*) AS days_with_movements, count(*) FILTER (WHERE closing_stock <= 0) AS stockout_days,
+s AS (SELECT product_id, day, sum(net) OVER (PARTITION BY product_id ORDER BY day) AS closing_stock FROM d),
+e AS (SELECT product_id, CAST(unnest(generate_series(day,
+             coalesce(lead(day) OVER (PARTITION BY product_id ORDER BY day) - 1, (SELECT max(day) FROM d)),
+             INTERVAL 1 DAY)) AS DATE) AS day, closing_stock FROM s)
+SELECT product_id, count(*) AS days_covered, count(*) FILTER (WHERE closing_stock <= 0) AS stockout_days,
        min(day) FILTER (WHERE closing_stock <= 0) AS first_stockout_day,
        max(day) FILTER (WHERE closing_stock <= 0) AS last_stockout_day,
        (count(*) FILTER (WHERE closing_stock <= 0)) / count(*) AS stockout_share
-FROM s GROUP BY product_id""",
+FROM e GROUP BY product_id""",
 )
 
 LATE_ROWS_REPORT_SQL = """

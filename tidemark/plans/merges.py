@@ -174,25 +174,33 @@ def merge_silver_orders(
 # ---------------------------------------------------------------- fact by month
 
 
+def _month_of_fact() -> Column:
+    """The order month as ``yyyyMM``; 0 without a date, so that every partition has a number."""
+    return F.coalesce(F.floor(F.col("order_date_sk") / 100), F.lit(0)).cast("int")
+
+
 def write_fact_by_month(fact: DataFrame, path: str) -> None:
-    """Store the fact partitioned by order month (NULL dates in one partition)."""
-    fact.withColumn(MONTH, F.floor(F.col("order_date_sk") / 100).cast("int")).write.mode(
+    """Store the fact partitioned by order month (rows without a date in month 0)."""
+    fact.withColumn(MONTH, _month_of_fact()).write.mode(
         "errorifexists"
     ).partitionBy(MONTH).parquet(path)
 
 
-def affected_orders(new: ShopFrames, changes: ShopFrames) -> DataFrame:
+def affected_orders(new: ShopFrames, changes: ShopFrames, stored: DataFrame) -> DataFrame:
     """Orders whose fact rows a batch of changes can alter: changed orders,
-    orders of changed lines and payments, and orders whose customer or whose
-    lines' product arrived or changed."""
+    orders of changed lines and payments, and orders whose ``stored`` rows lack
+    a customer or product key that has now arrived. The fact holds keys only,
+    so a renamed customer or product alters nothing."""
+    unknown_customer = stored.where(F.col("customer_sk").isNull()).select("order_id")
+    unknown_product = stored.where(F.col("product_sk").isNull()).select("order_item_id")
     ids = [
         changes.orders.select("order_id"),
         changes.order_items.select("order_id"),
         changes.payments.select("order_id"),
-        new.orders.join(changes.customers.select("customer_id").distinct(), "customer_id", "left_semi")
-        .select("order_id"),
-        new.order_items.join(changes.products.select("product_id").distinct(), "product_id", "left_semi")
-        .select("order_id"),
+        new.orders.join(changes.customers.select("customer_id"), "customer_id", "left_semi")
+        .join(unknown_customer, "order_id", "left_semi").select("order_id"),
+        new.order_items.join(changes.products.select("product_id"), "product_id", "left_semi")
+        .join(unknown_product, "order_item_id", "left_semi").select("order_id"),
     ]
     out = ids[0]
     for i in ids[1:]:
@@ -211,30 +219,26 @@ def merge_fact_by_month(
     months is built from the new bronze state and swapped in; a touched month
     left without rows is emptied.
     """
-    orders = affected_orders(new_bronze, changes)
     stored = spark.read.parquet(fact_path)
+    orders = affected_orders(new_bronze, changes, stored)
     old_months = stored.join(orders, "order_id", "left_semi").select(MONTH)
     model = model_from_bronze(spark, new_bronze)
-    fact = model.fact.withColumn(MONTH, F.floor(F.col("order_date_sk") / 100).cast("int"))
+    fact = model.fact.withColumn(MONTH, _month_of_fact())
     new_months = fact.join(orders, "order_id", "left_semi").select(MONTH)
     months = [r[MONTH] for r in old_months.unionByName(new_months).distinct().collect()]
     if not months:
         return []
-    known = [m for m in months if m is not None]
-    cond = F.col(MONTH).isin(known) if known else F.lit(False)
-    if None in months:
-        cond = cond | F.col(MONTH).isNull()
-    content = fact.where(cond)
+    content = fact.where(F.col(MONTH).isin(months))
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     _swap_partitions(spark, content, fact_path, MONTH, staging)
     filled = {r[MONTH] for r in spark.read.parquet(staging).select(MONTH).distinct().collect()}
-    empty_partitions(spark, fact_path, MONTH, [m for m in known if m not in filled])
+    empty_partitions(spark, fact_path, MONTH, [m for m in months if m not in filled])
     return months
 
 
 def fact_month_summary(fact: DataFrame) -> DataFrame:
-    """Lines and exact line total per order month of a stored fact."""
-    return fact.groupBy(MONTH).agg(
+    """Lines and exact line total per order month of a stored fact; NULL for rows without a date."""
+    return fact.groupBy(F.nullif(F.col(MONTH), F.lit(0)).alias(MONTH)).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("line_total").cast("decimal(32,2)").alias("line_total")
     )
 

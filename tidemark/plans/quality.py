@@ -50,7 +50,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
         stats.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
         if isinstance(field.dataType, T.StringType):
             blank = F.btrim(c, F.lit(PAD_CHARS)) == F.lit("")
-            padded = ~blank & c.rlike(f"^{_PAD_CLASS}|{_PAD_CLASS}$")
+            padded = ~blank & c.rlike(f"^{_PAD_CLASS}|{_PAD_CLASS}\\z")
             stats.append(F.count(F.when(blank, 1)).alias(f"b{i}"))
             stats.append(F.count(F.when(padded, 1)).alias(f"p{i}"))
         else:

@@ -200,7 +200,9 @@ def build_fact_orders(
     order-level lookups (customer key, payment total) happen at order grain,
     and the product key is attached to the lines before the line-to-order
     join, so the lines are shuffled once, by ``order_id``, when the product
-    dimension is small enough to broadcast at run time.
+    dimension is small enough to broadcast at run time. The product keys are
+    grouped by product, so the optimizer sees that their join adds no rows and
+    leaves it out of reports that don't use the key.
     """
     orders = silver_orders.select("order_id", "customer_id", "order_date", "status")
     orders = lookup_surrogate_key(orders, dim_customer.where(F.col("customer_id").isNotNull()),
@@ -216,8 +218,8 @@ def build_fact_orders(
     lines = silver_order_items.select(
         "order_item_id", "order_id", "product_id", "qty", "price", "line_total"
     )
-    lines = lookup_surrogate_key(lines, dim_product.where(F.col("product_id").isNotNull()),
-                                 "product_id", "product_sk")
+    keys = dim_product.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.max("product_sk").alias("product_sk"))
+    lines = lookup_surrogate_key(lines, keys, "product_id", "product_sk")
     return join_header_lines(lines, orders, "order_id").select(*FACT_COLUMNS)
 
 

@@ -41,6 +41,7 @@ from tidemark.operators.incremental import (
     merge_upsert,
     parse_keys,
     tier_tables,
+    watermark_micros,
 )
 from tidemark.plans.retail import (
     build_dim_customer,
@@ -274,7 +275,7 @@ def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int
     batch.write.mode("errorifexists").parquet(batch_path)
     staged = spark.read.parquet(batch_path)
     stats = staged.agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.unix_micros(F.col(wm).cast("timestamp"))).alias("mx")
+        F.count(F.lit(1)).alias("n"), F.max(watermark_micros(staged, wm)).alias("mx")
     ).first()
     changes = dedupe_batch(staged, keys, wm)
     if row["target_path"]:
@@ -857,27 +858,24 @@ def load_backlog(control: DataFrame, sources: SourceResolver) -> DataFrame:
     never pending. Each source costs one aggregate over a scan whose mark
     filter reaches the Parquet reader.
     """
-    rows = [r.asDict() for r in control.where(F.col("is_active")).collect()]
+    marks = control.where(F.col("is_active")).withColumn("last_loaded_ts", F.unix_micros("last_loaded_ts"))
     out = None
-    for r in rows:
-        wm = r["watermark_col"]
-        pending = incremental_scan(sources(r["source_table"]), wm, r["last_loaded_ts"])
-        one = pending.agg(
-            F.count(F.lit(1)).alias("rows_pending"),
-            F.min(wm).cast("timestamp").alias("oldest_pending"),
-            F.max(wm).cast("timestamp").alias("newest_pending"),
-        ).select(
+    for r in marks.collect():
+        wm, mark = r["watermark_col"], r["last_loaded_ts"]
+        pending = incremental_scan(sources(r["source_table"]), wm, mark)
+        micros = watermark_micros(pending, wm)
+        one = pending.agg(F.count(F.lit(1)).alias("rows_pending"), F.min(micros).alias("oldest"), F.max(micros).alias("newest"))
+        one = one.select(
             F.lit(r["source_table"]).alias("source_table"),
             F.lit(r["tier"]).cast("int").alias("tier"),
-            "rows_pending", "oldest_pending", "newest_pending",
+            F.timestamp_micros(F.lit(mark).cast("long")).alias("last_loaded_ts"),
+            "rows_pending",
+            F.timestamp_micros("oldest").alias("oldest_pending"),
+            F.timestamp_micros("newest").alias("newest_pending"),
+            ((F.col("newest") - F.lit(mark).cast("long")) / F.lit(3_600_000_000.0)).alias("lag_hours"),
         )
         out = one if out is None else out.unionByName(one)
-    marks = control.select("source_table", "last_loaded_ts")
-    return out.join(marks, "source_table", "left").select(
-        "source_table", "tier", "last_loaded_ts", "rows_pending", "oldest_pending", "newest_pending",
-        ((F.unix_micros("newest_pending") - F.unix_micros("last_loaded_ts")) / F.lit(3_600_000_000.0))
-        .alias("lag_hours"),
-    )
+    return out
 
 
 def load_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
