@@ -13,8 +13,8 @@ Documents with equal multisets are reduced to one before anything else. The
 others meet where a band of their signatures agrees. A few members of such a bucket
 are all compared; in a larger one each is compared with a leader, never all with
 each other. Every pair is verified on the multisets themselves. A leader can be
-unlike two members that are alike, so further rounds take the classes found so far
-and compare those that meet where two, then more, bands agree: there the buckets are
+unlike two members that are alike, so a second round takes the classes found so far
+and compares those that meet where two or three bands agree: there the buckets are
 smaller and the leaders closer.
 """
 
@@ -22,11 +22,11 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
@@ -37,8 +37,8 @@ SIMILARITY = 0.8
 #: 20 bands of 4 positions: a pair at similarity 0.8 misses all of them 3 times in 100,000.
 BANDS, BAND_ROWS = 20, 4
 POSITIONS = BANDS * BAND_ROWS
-#: The bands that must agree in each round, as distances from a first one; every band is the first in turn.
-ROUNDS = ((0,), (0, 1), (0, 3), (0, 1, 5), (0, 2, 7), (0, 4, 9))
+#: The rounds, each with the sets of bands that must agree, as distances from a first one; every band is the first in turn.
+ROUNDS = (((0,),), ((0, 1), (0, 3), (0, 1, 5), (0, 2, 7), (0, 4, 9)))
 #: Members of a bucket that are all compared with each other.
 FEW = 16
 
@@ -140,50 +140,61 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of members that share a bucket but not yet a class.
+def _buckets(agreeing: Sequence[Sequence[int]]) -> Column:
+    """One key for each set of bands and each first band, from the column ``bands``."""
+    keys = []
+    for distances in agreeing:
+        turned = [F.concat(F.slice("bands", d + 1, BANDS), F.slice("bands", 1, d)) if d else F.col("bands") for d in distances]
+        together = F.arrays_zip(*(bands.alias(f"band{k}") for k, bands in enumerate(turned)))
+        keys.append(F.transform(together, lambda bands: F.xxhash64(bands, F.lit(str(distances)))))
+    return F.concat(*keys)
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of members that share a bucket but not yet a class, with their labels.
 
     ``members`` has ``bucket``, ``node`` and ``label``. Up to FEW members of a
     bucket are all paired. In a larger one, every class's representative is
-    paired with the bucket's leader: both are smallest values of a hash that
-    changes with the turn, so they are combined before the shuffle and no bucket
-    is gathered in one place.
+    paired with the bucket's leader: both are smallest values of a hash, so they
+    are combined before the shuffle and no bucket is gathered in one place.
     """
-    draw = F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn)).alias("draw"), "node", "label")
+    draw = F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(4))).alias("draw"), "node", "label")
     chosen = members.groupBy("bucket", "label").agg(F.min(draw).alias("own"), F.count("*").alias("n"))
     buckets = chosen.groupBy("bucket").agg(F.min("own").alias("leader"), F.count("*").alias("classes"), F.sum("n").alias("n"))
     buckets = buckets.filter("classes > 1")
     led = chosen.select("bucket", "own").join(buckets.filter(F.col("n") > FEW), "bucket").filter("own.label <> leader.label")
     small = members.join(buckets.filter(F.col("n") <= FEW).select("bucket"), "bucket")
-    other = small.toDF("bucket", *(f"other_{c}" for c in small.columns[1:]))
-    both = small.join(other, (small.bucket == other.bucket) & (F.col("node") < F.col("other_node")) & (F.col("label") != F.col("other_label")))
-    pairs = led.select(F.least("own.node", "leader.node").alias("a"), F.greatest("own.node", "leader.node").alias("b"))
-    return pairs.unionByName(both.select(F.col("node").alias("a"), F.col("other_node").alias("b"))).distinct()
+    other = small.toDF(*(f"other_{c}" for c in small.columns))
+    both = small.join(other, (F.col("bucket") == F.col("other_bucket")) & (F.col("node") < F.col("other_node")) & (F.col("label") != F.col("other_label")))
+    pairs = led.select(F.struct("own.node", "own.label").alias("x"), F.struct("leader.node", "leader.label").alias("y"))
+    pairs = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    pairs = pairs.unionByName(both.select(F.struct("node", "label").alias("x"), F.struct(F.col("other_node").alias("node"), F.col("other_label").alias("label")).alias("y")))
+    return pairs.distinct().select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b"))
 
 
-def components(nodes: DataFrame, links: DataFrame, path: str) -> DataFrame:
-    """Connected components: ``node`` and ``label``, the smallest node it is linked to.
+def components(links: DataFrame, path: str) -> DataFrame:
+    """Connected components of the links ``a``, ``b``: ``node`` and ``label``, its smallest node.
 
-    ``links`` has pairs ``a``, ``b``. In each pass a node takes the smallest
-    label around it, and then the label of that label, until none changes.
+    In each pass a node takes the smallest label around it, and then the label
+    of that label, until none changes.
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label"))
-    turn = 0
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label"))
+    labels, turn = _written(labels, f"{path}-0"), 0
     while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
-        lower = labels.join(near, labels.node == near.a, "left").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        jump = lower.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        moved = lower.join(jump, "label", "left").select("node", "old", F.coalesce("further", "label").alias("label"))
-        moved = _written(moved, f"{path}/labels-{turn}")
-        labels = moved.select("node", "label")
-        if moved.filter("label <> old").isEmpty():
-            return labels
         turn += 1
+        around = both.join(labels, both.b == labels.node).select(F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        lower = labels.withColumn("old", F.col("label")).unionByName(around).groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        lower = lower.join(jump, "label").select("node", "old", F.least("label", "further").alias("label"))
+        lower = _written(lower, f"{path}-{turn}")
+        labels = lower.select("node", "label")
+        if lower.filter("label <> old").isEmpty():
+            return labels
 
 
 def _grouped(docs: DataFrame, text_col: str, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """(``docs`` with the column ``__content``, the label of every linked content)."""
+    """(``docs`` with the column ``__content``, ``node`` and ``label`` of all contents that share a band)."""
     path = new_run_dir(docs.sparkSession, "near-duplicates")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     signed = docs.withColumn("__signed", _signed(text))
@@ -199,19 +210,15 @@ def _grouped(docs: DataFrame, text_col: str, similarity: float) -> tuple[DataFra
     texts = contents.select(F.col("__content").alias("node"), text.alias("text")).join(nodes.select("node"), "node", "left_semi")
     texts = _written(texts.groupBy("node").agg(F.min("text").alias("text")), f"{path}/texts")
 
-    labels, links = nodes.select("node", F.col("node").alias("label")), None
-    for turn, distances in enumerate(ROUNDS):
-        agreeing = [F.concat(F.slice("bands", d + 1, BANDS), F.slice("bands", 1, d)) if d else F.col("bands") for d in distances]
-        keys = F.transform(F.arrays_zip(*(band.alias(f"b{k}") for k, band in enumerate(agreeing))), lambda bands: F.xxhash64(bands))
-        members = nodes.join(labels, "node").select("node", "label", F.explode(keys).alias("bucket"))
-        pairs = _pairs(members, turn)
+    labels = nodes.select("node", F.col("node").alias("label"))
+    for turn, agreeing in enumerate(ROUNDS):
+        members = nodes.join(labels, "node").select("node", "label", F.explode(_buckets(agreeing)).alias("bucket"))
         a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-        verified = pairs.join(a, "a").join(b, "b").filter(_similarity("text_a", "text_b") >= similarity).select("a", "b")
-        found = _written(verified, f"{path}/links-{turn}")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.unionByName(found)
-        labels = components(nodes, links, f"{path}/round-{turn}")
+        verified = _pairs(members).join(a, "a").join(b, "b").filter(_similarity("text_a", "text_b") >= similarity)
+        links = _written(verified.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct(), f"{path}/links-{turn}")
+        if not links.isEmpty():
+            joined = components(links, f"{path}/classes-{turn}").toDF("label", "lower")
+            labels = labels.join(joined, "label", "left").select("node", F.coalesce("lower", "label").alias("label"))
     return signed, labels
 
 
