@@ -131,7 +131,7 @@ def test_empty_batch_writes_nothing(spark, sf_dir, tmp_path):
     after = next(r for r in warehouse.control_rows() if r["source_table"] == "shop_refunds")
     assert after["_mark_us"] == row["_mark_us"] and after["target_path"] is None
     assert not (tmp_path / "wh" / "bronze").exists() and not (tmp_path / "wh" / "staging").exists()
-    with pytest.raises(ValueError, match="bronze.refunds"):
+    with pytest.raises(ValueError, match="shop_refunds"):
         warehouse.bronze_for_source("shop_refunds")
 
 
@@ -219,25 +219,28 @@ def test_failed_load_stops_later_layers(spark, small_dir, tmp_path):
     assert not (tmp_path / "wh2" / "silver").exists() and not (tmp_path / "wh2" / "gold").exists()
 
 
-def test_control_checkpoints_give_the_same_state(spark, small_dir, tmp_path):
-    from tidemark.operators.incremental import control_current_state
-
-    sources = ShopSources(spark, small_dir)
+def test_a_load_writes_only_its_batch(spark, tmp_path):
+    """One changed row writes one row, an unchanged source nothing, a stop before
+    the commit leaves nothing to see, and compaction changes no row."""
     warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
-    warehouse.init_control(sources.table("load_control"))
-    orders = sources("shop_orders")
-    cuts = ["2025-06-01", "2025-12-01", "2026-06-01", None]
-    for cut in cuts:
-        def resolver(name, cut=cut):
-            df = sources(name)
-            return df if cut is None else df.where(F.col("updated_at") <= F.lit(cut).cast("timestamp"))
-        w.tiered_load(warehouse, resolver, checkpoint_every=2)
-    assert (tmp_path / "wh" / "control_state").exists()
-    got = sorted(tuple(r) for r in warehouse.current_control().collect())
-    exp = sorted(tuple(r) for r in control_current_state(warehouse.history()).collect())
-    assert got == exp
-    assert {r["run_id"] for r in warehouse.control_rows()} <= {0, 1, 2, 3, 4}
-    assert warehouse.bronze_for_source("shop_orders").count() == (
-        orders.where("updated_at IS NOT NULL AND order_id IS NOT NULL").select("order_id").distinct().count()
-        + orders.where("updated_at IS NOT NULL AND order_id IS NULL").count()
-    )
+    w.register_sources(warehouse, [w.SourceSpec("things", "bronze.things", 1, "id")])
+    rows = [(1, "a", _ts(2026, 1, 1)), (2, "b", _ts(2026, 1, 1)), (2, "newest", _ts(2026, 1, 2)), (None, "n", _ts(2026, 1, 1))]
+    source = lambda _: spark.createDataFrame(rows, "id long, v string, updated_at timestamp")
+    written = lambda: {p: spark.read.parquet(p).count() for p in warehouse.load_paths().get(("things", "bronze.things"), [])}
+    values = lambda: sorted(r["v"] for r in warehouse.bronze_for_source("things").collect())
+
+    w.prepare_load(warehouse, warehouse.control_rows()[0], source(""), 1)
+    assert written() == {}
+    w.tiered_load(warehouse, source)
+    assert values() == ["a", "n", "newest"]
+    rows.append((1, "changed", _ts(2026, 1, 5)))
+    first = written()
+    w.tiered_load(warehouse, source)
+    w.tiered_load(warehouse, source)
+    assert sorted((written().items() - first.items()), key=str)[0][1] == 1 and len(written()) == 2
+    assert values() == ["changed", "n", "newest"]
+    w.compact(warehouse, "things")
+    assert list(written().values()) == [3] and values() == ["changed", "n", "newest"]
+    rows.append((None, "n2", _ts(2026, 1, 6)))
+    w.tiered_load(warehouse, source)
+    assert values() == ["changed", "n", "n2", "newest"]

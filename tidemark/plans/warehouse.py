@@ -3,20 +3,20 @@
 Layout under a warehouse root (any Hadoop-compatible path):
 
 * ``control/`` - append-only control history: the seven control columns plus
-  ``target_path`` (the bronze snapshot the mark belongs to) and ``run_id``.
+  ``target_path`` (the folder of the load that set the mark) and ``run_id``.
   The current state is the newest row per (source, target); each commit is a
   small file in its own folder, so loads of one tier can commit side by side.
-* ``staging/<target>/<token>/`` - each pulled batch, written once. Row count,
-  new mark and the upsert all derive from this one copy, so a row arriving in
-  the source during a load can never raise the mark without being loaded.
-* ``bronze/<target>/<token>/`` - one immutable snapshot per load. Parquet
-  cannot overwrite a table it is reading, so an upsert writes a new snapshot
-  and the control commit points at it.
+* ``bronze/<target>/<token>/`` - the batch of one load, written once. Row count
+  and new mark derive from this one copy, so a row arriving in the source during
+  a load can never raise the mark without being loaded. A load writes its batch
+  and nothing else, however large the table has grown; the current row of each
+  key is picked when the table is read, from the loads that the control history
+  names. ``compact`` replaces them by one when reading has become slow.
 * ``silver/<table>/`` and ``gold/<table>/`` - rebuilt in place by refreshes.
 
 A load writes its data first and commits the control row second. A failure in
-between leaves the old mark pointing at the old snapshot, so the rerun repeats
-the interrupted load and ends exactly as an uninterrupted run. This assumes one
+between leaves a folder that no control row names, so the rerun repeats the
+interrupted load and ends exactly as an uninterrupted run. This assumes one
 writer per warehouse.
 """
 
@@ -31,6 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.cleaning import latest_per_key
 from tidemark.operators.incremental import (
     CONTROL_COLUMNS,
     advance_watermark,
@@ -38,7 +39,6 @@ from tidemark.operators.incremental import (
     dedupe_batch,
     high_watermark,
     incremental_scan,
-    merge_upsert,
     parse_keys,
     tier_tables,
     watermark_micros,
@@ -69,9 +69,10 @@ HISTORY_READ_SCHEMA = (
     "primary_key string, last_loaded_ts timestamp, is_active boolean, target_path string, run_id bigint"
 )
 
-# A state checkpoint: the current control rows (with the run that wrote each,
-# ``state_run_id``) stored under the run they were taken at.
-STATE_READ_SCHEMA = HISTORY_READ_SCHEMA + ", state_run_id bigint"
+#: Number of the run that loaded a bronze row; not part of the table's own columns.
+LOAD = "_load"
+#: Begins the folder names of compacted tables, which replace all earlier loads.
+FULL = "full-"
 
 SourceResolver = Callable[[str], DataFrame]
 
@@ -98,10 +99,6 @@ class Warehouse:
 
     # ------------------------------------------------------------ control
 
-    @property
-    def state_dir(self) -> str:
-        return f"{self.root}/control_state"
-
     def history(self) -> DataFrame:
         """Every committed control row, partitioned by ``run_id``. Read with the
         history's own schema, so the small commit files need no footer reads."""
@@ -114,40 +111,9 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def _state_checkpoint(self) -> tuple[int, DataFrame] | None:
-        """The newest state checkpoint (its run and rows), if one was written."""
-        try:
-            states = self.spark.read.schema(STATE_READ_SCHEMA).parquet(self.state_dir)
-        except AnalysisException:
-            return None
-        newest = states.select(F.max("run_id")).first()[0]
-        if newest is None:
-            return None
-        return newest, states.where(F.col("run_id") == newest).drop("run_id").withColumnRenamed(
-            "state_run_id", "run_id"
-        )
-
     def current_control(self) -> DataFrame:
-        """The current control state: newest history row per (source, target).
-
-        When a state checkpoint exists, only it and the commits of later runs
-        are read (the history is partitioned by run, so older commit files are
-        pruned), which keeps the read bounded however many runs accumulate.
-        """
-        checkpoint = self._state_checkpoint()
-        if checkpoint is None:
-            return control_current_state(self.history())
-        run, base = checkpoint
-        newer = self.history().where(F.col("run_id") > F.lit(run))
-        return control_current_state(base.unionByName(newer))
-
-    def checkpoint_control(self) -> None:
-        """Write the current control state as a checkpoint of the newest run."""
-        current = self.current_control()
-        newest = current.select(F.max("run_id")).first()[0]
-        current.withColumn("state_run_id", F.col("run_id")).withColumn(
-            "run_id", F.lit(newest).cast("bigint")
-        ).coalesce(1).write.mode("append").partitionBy("run_id").parquet(self.state_dir)
+        """The current control state: newest history row per (source, target)."""
+        return control_current_state(self.history())
 
     def control_table(self) -> DataFrame:
         """The current control state with just the seven control columns."""
@@ -196,20 +162,46 @@ class Warehouse:
     def next_run_id(self) -> int:
         return max(r["run_id"] for r in self.control_rows()) + 1
 
+    def load_paths(self) -> dict[tuple[str, str], list[str]]:
+        """The folders of the committed loads of each (source, target), oldest
+        first, from the newest compaction on. One row per load reaches the driver."""
+        loads = self.history().where(F.col("target_path").isNotNull())
+        paths: dict[tuple[str, str], list[str]] = {}
+        for r in loads.select("source_table", "target_table", "target_path", "run_id").orderBy("run_id", "last_loaded_ts").collect():
+            own = paths.setdefault((r["source_table"], r["target_table"]), [])
+            if r["target_path"].rpartition("/")[2].startswith(FULL):
+                own.clear()
+            own.append(r["target_path"])
+        return paths
+
+    def bronze_tables(self, with_load: bool = False) -> dict[str, DataFrame]:
+        """The current rows of every loaded source, by source table.
+
+        The latest load wins per key, within a load the newest row; rows with a
+        NULL key all stay. ``with_load`` adds the run that loaded each row as
+        column ``_load``.
+        """
+        paths, tables = self.load_paths(), {}
+        for r in self.control_rows():
+            own = paths.get((r["source_table"], r["target_table"]))
+            if own:
+                loads = self.spark.read.parquet(*own)
+                keys, wm = parse_keys(r["primary_key"]), r["watermark_col"]
+                rest = [c for c in loads.columns if c not in (*keys, wm, LOAD)]
+                latest = latest_per_key(loads, keys, LOAD, [wm, *rest], null_keys="keep")
+                tables[r["source_table"]] = latest if with_load else latest.drop(LOAD)
+        return tables
+
     def bronze(self, target_table: str) -> DataFrame:
-        """The current bronze snapshot of a target; raises if it was never written."""
+        """The current rows of a bronze table; raises if it was never written."""
+        tables = self.bronze_tables()
         for r in self.control_rows():
-            if r["target_table"] == target_table and r["target_path"]:
-                return self.spark.read.parquet(r["target_path"])
+            if r["target_table"] == target_table and r["source_table"] in tables:
+                return tables[r["source_table"]]
         raise ValueError(f"bronze table {target_table} does not exist")
 
     def bronze_for_source(self, source_table: str) -> DataFrame:
-        for r in self.control_rows():
-            if r["source_table"] == source_table:
-                if not r["target_path"]:
-                    raise ValueError(f"bronze table {r['target_table']} does not exist")
-                return self.spark.read.parquet(r["target_path"])
-        raise ValueError(f"no control row for source {source_table}")
+        return _bronze_reader(self)(source_table)
 
 
 @dataclass
@@ -223,8 +215,6 @@ class LoadResult:
     old_mark_us: int | None
     new_mark_us: int | None
     target_path: str | None
-    batch_path: str | None
-    previous_path: str | None
     committed: bool = False
 
 
@@ -238,7 +228,7 @@ class PendingLoad:
         self.run_id = run_id
 
     def commit(self) -> LoadResult:
-        """Store the new mark and snapshot path; a no-op for an empty batch."""
+        """Store the new mark and the load's folder; a no-op for an empty batch."""
         res = self.result
         if res.rows_loaded > 0:
             row = dict(self.row)
@@ -251,42 +241,27 @@ class PendingLoad:
 
 
 def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int) -> PendingLoad:
-    """Pull the batch above the row's mark and write the new bronze snapshot.
-
-    The batch is written once to staging; its row count and largest
-    watermark are computed from that copy, so they describe exactly the rows
-    the upsert reads back. An empty batch writes nothing. Non-NULL keys keep their newest
-    row (ties to the greatest remaining columns), NULL-key rows are all kept,
-    and the result is upserted into the current snapshot (or becomes the first
-    snapshot).
+    """Pull the batch above the row's mark and write it as a new load.
+
+    Its row count and largest watermark are computed from the written copy, so
+    they describe exactly the rows that readers get. An empty batch writes
+    nothing.
     """
     spark = warehouse.spark
     wm = row["watermark_col"]
-    keys = parse_keys(row["primary_key"])
     old_mark = row["_mark_us"]
     batch = incremental_scan(source, wm, old_mark)
     base = LoadResult(row["source_table"], row["target_table"], row["tier"], 0, old_mark, old_mark,
-                      row["target_path"], None, row["target_path"])
+                      row["target_path"])
     if batch.isEmpty():
         return PendingLoad(warehouse, row, base, run_id)
 
-    token = _token()
-    batch_path = warehouse.layer_path("staging", f"{row['target_table']}/{token}")
-    batch.write.mode("errorifexists").parquet(batch_path)
-    staged = spark.read.parquet(batch_path)
-    stats = staged.agg(
-        F.count(F.lit(1)).alias("n"), F.max(watermark_micros(staged, wm)).alias("mx")
-    ).first()
-    changes = dedupe_batch(staged, keys, wm)
-    if row["target_path"]:
-        merged = merge_upsert(spark.read.parquet(row["target_path"]), changes, keys)
-    else:
-        merged = changes
-    target_path = warehouse.layer_path("bronze", f"{row['target_table']}/{token}")
-    merged.write.mode("errorifexists").parquet(target_path)
+    path = warehouse.layer_path("bronze", f"{row['target_table']}/{_token()}")
+    batch.withColumn(LOAD, F.lit(run_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(watermark_micros(written, wm)).alias("mx")).first()
     new_mark = stats["mx"] if old_mark is None else max(old_mark, stats["mx"])
-    result = LoadResult(row["source_table"], row["target_table"], row["tier"], stats["n"], old_mark,
-                        new_mark, target_path, batch_path, row["target_path"])
+    result = LoadResult(row["source_table"], row["target_table"], row["tier"], stats["n"], old_mark, new_mark, path)
     return PendingLoad(warehouse, row, result, run_id)
 
 
@@ -308,6 +283,19 @@ def incremental_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id:
     return prepare_load(warehouse, row, source, run_id).commit()
 
 
+def compact(warehouse: Warehouse, source_table: str) -> None:
+    """Write the current rows of a bronze table as one load that replaces all earlier ones.
+
+    Call it when many small loads have made reading slow. The mark stays, and
+    so do the old folders, for readers that have already begun.
+    """
+    row = next(r for r in warehouse.control_rows() if r["source_table"] == source_table)
+    run_id = warehouse.next_run_id()
+    path = warehouse.layer_path("bronze", f"{row['target_table']}/{FULL}{_token()}")
+    warehouse.bronze_for_source(source_table).withColumn(LOAD, F.lit(run_id).cast("bigint")).write.parquet(path)
+    warehouse._write_history([dict(row, target_path=path, run_id=run_id)], "compact")
+
+
 def _active_tiers(rows: list[dict]) -> list[int]:
     return sorted({r["tier"] for r in rows if r["is_active"]})
 
@@ -318,7 +306,6 @@ def tiered_load(
     parallelism: int = 4,
     validate: bool = True,
     tiers: list[int] | None = None,
-    checkpoint_every: int = 50,
 ) -> list[LoadResult]:
     """Load every active source, lower tiers first.
 
@@ -329,8 +316,7 @@ def tiered_load(
     marks. With ``validate``, every active source is first checked against
     its declared schema and nothing is written if one fails. Inactive
     sources are never read. Asking for a tier with no active row raises
-    ``ValueError``. Every ``checkpoint_every`` runs the current control state
-    is checkpointed, so reading it never scans the whole history.
+    ``ValueError``.
     """
     rows = warehouse.control_rows()
     active = [r for r in rows if r["is_active"]]
@@ -359,8 +345,6 @@ def tiered_load(
         results.extend(commit_loads(warehouse, pending))
         if errors:
             raise errors[0]
-    if checkpoint_every and run_id % checkpoint_every == 0:
-        warehouse.checkpoint_control()
     return results
 
 
@@ -428,15 +412,12 @@ def write_tables(tables: dict[str, tuple[DataFrame, str]], parallelism: int = 4)
 
 
 def _bronze_reader(warehouse: Warehouse) -> Callable[[str], DataFrame]:
-    rows = {r["source_table"]: r for r in warehouse.control_rows()}
+    tables = warehouse.bronze_tables()
 
     def read(source_table: str) -> DataFrame:
-        row = rows.get(source_table)
-        if row is None:
-            raise ValueError(f"no control row for source {source_table}")
-        if not row["target_path"]:
-            raise ValueError(f"bronze table {row['target_table']} does not exist")
-        return warehouse.spark.read.parquet(row["target_path"])
+        if source_table not in tables:
+            raise ValueError(f"no bronze table was loaded from {source_table}")
+        return tables[source_table]
 
     return read
 
@@ -502,11 +483,8 @@ def refresh_warehouse(
     tiered_load(warehouse, sources)
     silver_counts = refresh_silver(warehouse)
     gold_counts = refresh_gold(warehouse, start, end)
-    bronze = {
-        r["target_table"]: warehouse.spark.read.parquet(r["target_path"])
-        for r in warehouse.control_rows()
-        if r["target_path"]
-    }
+    tables = warehouse.bronze_tables()
+    bronze = {r["target_table"]: tables[r["source_table"]] for r in warehouse.control_rows() if r["source_table"] in tables}
     parts = [row_counts(bronze).withColumn("layer", F.lit("bronze"))] if bronze else []
     parts += [silver_counts.withColumn("layer", F.lit("silver")),
               gold_counts.withColumn("layer", F.lit("gold"))]
@@ -557,34 +535,37 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def _loaded_state(warehouse: Warehouse) -> tuple[dict, dict, dict]:
+    """Marks and bronze tables by source, and the folders of all loads."""
+    marks = {r["source_table"]: r["_mark_us"] for r in warehouse.control_rows()}
+    return marks, warehouse.bronze_tables(), warehouse.load_paths()
+
+
 def repeat_load_noop_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the tiered load twice over unchanged sources; describe the second run."""
     warehouse, sources = _fresh_warehouse(spark, source_dir, "repeat-load")
     tiered_load(warehouse, sources)
-    before = {r["source_table"]: r for r in warehouse.control_rows()}
+    before, tables_before, paths_before = _loaded_state(warehouse)
     second = tiered_load(warehouse, sources)
-    after = {r["source_table"]: r for r in warehouse.control_rows()}
+    after, tables_after, paths_after = _loaded_state(warehouse)
     out = []
     for res in second:
-        b, a = before[res.source_table], after[res.source_table]
-        if a["target_path"] == b["target_path"]:
-            unchanged = True
-        else:
-            unchanged = _same_rows(spark.read.parquet(a["target_path"]), spark.read.parquet(b["target_path"]))
-        out.append((res.source_table, res.rows_loaded, a["_mark_us"] == b["_mark_us"], unchanged))
+        name = res.source_table
+        unchanged = paths_before == paths_after or _same_rows(tables_before[name], tables_after[name])
+        out.append((name, res.rows_loaded, before[name] == after[name], unchanged))
     return spark.createDataFrame(
         out, "source_table string, rows_loaded bigint, mark_unchanged boolean, bronze_unchanged boolean"
     )
 
 
 def bronze_state(warehouse: Warehouse) -> DataFrame:
-    """Per active source: rows in its current bronze snapshot and its stored mark."""
+    """Per active source: rows in its bronze table and its stored mark."""
     rows = [r for r in warehouse.control_rows() if r["is_active"]]
     marks = warehouse.spark.createDataFrame(
         [(r["source_table"], r["_mark_us"]) for r in rows], "source_table string, _mark_us bigint"
     ).select("source_table", F.timestamp_micros("_mark_us").alias("final_mark"))
-    written = {r["source_table"]: warehouse.spark.read.parquet(r["target_path"])
-               for r in rows if r["target_path"]}
+    tables = warehouse.bronze_tables()
+    written = {r["source_table"]: tables[r["source_table"]] for r in rows if r["source_table"] in tables}
     if not written:
         return marks.select("source_table", F.lit(0).cast("bigint").alias("bronze_rows"), "final_mark")
     counts = row_counts(written, "source_table").withColumnRenamed("row_count", "bronze_rows")
@@ -594,7 +575,7 @@ def bronze_state(warehouse: Warehouse) -> DataFrame:
 
 
 def resume_after_failed_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stop a tiered load after the orders snapshot is written but before its
+    """Stop a tiered load after the orders batch is written but before its
     mark is committed, then rerun the tiered load; report the final state."""
     warehouse, sources = _fresh_warehouse(spark, source_dir, "resume-load")
     tiered_load(warehouse, sources, tiers=[1])
