@@ -39,6 +39,8 @@ BANDS, BAND_ROWS = 20, 4
 POSITIONS = BANDS * BAND_ROWS
 #: The rounds, each with the sets of bands that must agree, as distances from a first one; every band is the first in turn.
 ROUNDS = (((0,),), ((0, 1), (0, 3), (0, 1, 5), (0, 2, 7), (0, 4, 9)))
+#: Contents with near duplicates are sent to all executors up to this many (about 100 bytes each), else joined by shuffle.
+BROADCAST_CONTENTS = 500_000
 #: Members of a bucket that are all compared with each other.
 FEW = 16
 
@@ -254,12 +256,18 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     signed, labels = _grouped(docs, text_col, similarity)
     first = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("__content").alias("node"))
     own = signed.filter("__content IS NOT NULL").groupBy("__content").agg(F.min(first).alias("first"), F.count("*").alias("n"))
-    own = own.join(labels.withColumnRenamed("node", "__content"), "__content", "left")
-    chosen = own.groupBy(F.coalesce("label", "__content").alias("label")).agg(F.min("first").alias("first"), F.max("n").alias("n"))
-    chosen = chosen.select(F.col("first.node").alias("__content"), F.col("first.id").alias("__first"))
-    kept = signed.join(chosen, "__content").filter(F.col(id_col).eqNullSafe(F.col("__first")))
+    own = own.join(labels.withColumnRenamed("node", "__content"), "__content", "left").withColumn("label", F.coalesce("label", "__content"))
+    classes = own.groupBy("label").agg(F.min("first").alias("stays"), F.sum("n").alias("size")).filter("size > 1")
+    alike = own.join(classes, "label").select(
+        "__content", (F.col("stays.node") == F.col("__content")).alias("__stays"), F.col("stays.id").alias("__first")
+    )
+    alike = _written(alike, f"{new_run_dir(docs.sparkSession, 'near-duplicates')}/alike")
+    if alike.count() <= BROADCAST_CONTENTS:  # the texts then stay where they are
+        alike = F.broadcast(alike)
+    found = signed.join(alike, "__content", "left")
+    chosen = found.filter(F.col("__stays") & F.col(id_col).eqNullSafe(F.col("__first"))).dropDuplicates(["__content"])
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return kept.dropDuplicates(["__content"]).select(*columns).unionByName(signed.filter("__content IS NULL").select(*columns))
+    return found.filter(F.col("__stays").isNull()).select(*columns).unionByName(chosen.select(*columns))
 
 
 def near_classes_job(spark: SparkSession, source_dir: str) -> DataFrame:
