@@ -28,12 +28,14 @@ from tidemark.sources.tables import new_run_dir, table_scan
 CATEGORIES = ("quality", "toxic")
 #: Labelled documents that the models are fitted on, about.
 TRAINING_DOCUMENTS = 12_000
-FOLDS = 3
+FOLDS = 2
 #: Probability from which a category is taken to hold; the weights are shrunk, and so are the probabilities of rare ones.
 THRESHOLD = 0.25
 #: Hashed features: a word, and its first letters.
 _FEATURES = 1 << 18
 _BEGINNING = 5
+#: Tasks that fit a model: few, as the sample is small and every step of the fit waits for all of them.
+_TASKS = 4
 
 
 def features(text: str | None) -> np.ndarray:
@@ -77,7 +79,7 @@ def _fit_link(rows: DataFrame, category: str, before: int) -> Link:
         return SparseVector(_FEATURES + before, [*found, *range(_FEATURES, _FEATURES + before)], [1.0] * len(found) + list(earlier))
 
     training = rows.select(vector("found", "earlier").alias("features"), F.col(category).cast("double").alias("label"))
-    model = LogisticRegression(maxIter=25, regParam=0.002, elasticNetParam=0.5).fit(training.cache())
+    model = LogisticRegression(maxIter=20, regParam=0.002, elasticNetParam=0.5).fit(training.cache())
     training.unpersist()
     weights = model.coefficients.toArray()
     return Link(weights[:_FEATURES].astype(np.float32), weights[_FEATURES:], float(model.intercept))
@@ -104,7 +106,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, text_
 
     path = new_run_dir(spark, "toxicity")
     fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(FOLDS)).alias("fold")
-    drawn.select(found("text").alias("found"), fold, *categories).repartition(8).write.parquet(path)
+    drawn.select(found("text").alias("found"), fold, *categories).repartition(_TASKS).write.parquet(path)
     rows = spark.read.parquet(path).withColumn("earlier", F.array().cast("array<double>"))
 
     chain: list[Link] = []
