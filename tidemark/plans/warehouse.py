@@ -494,6 +494,21 @@ def refresh_warehouse(
     return out.select("layer", "table_name", "row_count")
 
 
+def register_tables(warehouse: Warehouse) -> None:
+    """Make the silver and gold tables readable by name, such as ``gold.fact_orders``.
+
+    Creates the schemas where they are missing and points external tables of
+    the session's catalog at the warehouse's folders; the files stay where they
+    are. Call it once both layers have been refreshed.
+    """
+    spark = warehouse.spark
+    for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+            spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{warehouse.layer_path(layer, name)}'")
+
+
 def initial_load(batch: DataFrame, keys, watermark_col: str, path: str) -> bool:
     """Create a bronze table at ``path`` from the first non-empty batch.
 
