@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from tidemark.llm.near_dedup import keep_one_of_each, multiset, near_classes, overlap, signature
+from tidemark.llm.near_dedup import keep_one_of_each, multiset, near_classes, overlap, overlaps, signature
 from tidemark.llm.shingles import shingle_hashes, word_hashes
 
 
@@ -18,6 +18,39 @@ def test_agreement_of_signatures_estimates_the_weighted_similarity():
     assert abs(np.mean(differences)) < 0.01
 
 
+def test_overlaps_are_those_of_all_pairs():
+    draw = np.random.default_rng(3)
+    sets = [multiset(draw.integers(0, 9000, n).astype(np.uint64) // np.uint64(k)) for n in (1, 50, 20_000) for k in (1, 3000, 9000)]
+    assert overlaps(sets[:4], sets).tolist() == [[overlap(a, b) for b in sets] for a in sets[:4]]
+    assert not overlaps([multiset(np.uint64([1]))], [multiset(np.uint64([2]))]).any()
+
+
+def classes_by_brute_force(texts):
+    sets = [multiset(shingle_hashes(h)) for h in word_hashes(texts)]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and len(sets[i][0]) and len(sets[j][0]) and overlap(sets[i], sets[j]) >= 0.8:
+                a, b = sorted((label[i], label[j]))
+                label = [a if x == b else x for x in label]
+    return label
+
+
+def test_alike_texts_are_found_among_hundreds_that_share_most_words(spark):
+    """Made-up form letters: all resemble each other at about 0.75, and pairs of them at more than 0.8."""
+    draw = random.Random(5)
+    form = [f"form{i}" for i in range(400)]
+    texts = []
+    for letter in range(150):
+        words = form + [f"own{letter}x{i}" for i in range(62)]
+        changed = draw.randint(40, 55)
+        texts += [" ".join(words), " ".join(words[:-changed] + [f"end{letter}x{i}" for i in range(changed)])]
+    label = classes_by_brute_force(texts)
+    assert 150 < len(set(label)) < 250
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row["doc_id"]: row["class_id"] for row in near_classes(table).collect()} == dict(enumerate(label))
+
+
 def documents():
     """Made-up texts: bases, near copies of them, copies with other case and signs, and odd rows."""
     draw = random.Random(7)
@@ -37,13 +70,7 @@ def documents():
 
 def test_classes_match_brute_force(spark):
     rows = documents()
-    sets = [multiset(shingle_hashes(h)) for h in word_hashes([text for _, text in rows])]
-    label = list(range(len(rows)))
-    for i in range(len(rows)):
-        for j in range(i):
-            if len(sets[i][0]) and len(sets[j][0]) and overlap(sets[i], sets[j]) >= 0.8:
-                a, b = sorted((label[i], label[j]))
-                label = [a if x == b else x for x in label]
+    label = classes_by_brute_force([text for _, text in rows])
     table = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, node string")
     found = {row["doc_id"]: (row["class_id"], row["class_size"]) for row in near_classes(table).collect()}
     assert found == {i: (label[i], label.count(label[i])) for i in range(len(rows))}

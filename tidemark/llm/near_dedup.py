@@ -15,14 +15,18 @@ are all compared; in a larger one each is compared with a leader, never all with
 each other. Every pair is verified on the multisets themselves. A leader can be
 unlike two members that are alike, so a second round takes the classes found so far
 and compares those that meet where two or three bands agree: there the buckets are
-smaller and the leaders closer.
+smaller and the leaders closer. What is then still apart in a large bucket is
+compared completely: every member outside the bucket's largest class with all
+members of other classes. Blocks of members are compared as matrices of their
+shingles, so neither a bucket nor its pairs are ever gathered in one place, and
+texts that share a band are never left uncompared.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -43,6 +47,10 @@ ROUNDS = (((0,),), ((0, 1), (0, 3), (0, 1, 5), (0, 2, 7), (0, 4, 9)))
 BROADCAST_CONTENTS = 500_000
 #: Members of a bucket that are all compared with each other.
 FEW = 16
+#: Texts and characters on either side of a block comparison.
+SIDE_TEXTS, SIDE_CHARS = 512, 4_000_000
+#: Columns of the matrices that are multiplied at a time.
+_COLUMNS = 4096
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -109,6 +117,42 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return common / max(1, int(a[1].sum() + b[1].sum()) - common)
 
 
+def overlaps(a: Sequence[tuple[np.ndarray, np.ndarray]], b: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """``overlap`` of every multiset in ``a`` with every one in ``b``.
+
+    A shingle has a column for each different count of it, as wide as the step
+    from the next lower count, and a text is in those up to its own count.
+    """
+    shared = np.intersect1d(np.concatenate([x[0] for x in a]), np.concatenate([x[0] for x in b]))
+    sides = []
+    for sets in (a, b):
+        shingles, counts = (np.concatenate(x) for x in zip(*sets))
+        there = np.isin(shingles, shared)
+        owner = np.repeat(np.arange(len(sets)), [len(x[0]) for x in sets])[there]
+        sides.append((owner, np.searchsorted(shared, shingles[there]), counts[there].astype(np.int64)))
+    steps, place = np.unique(np.concatenate([np.stack(side[1:], 1) for side in sides]), axis=0, return_inverse=True)
+    first = np.searchsorted(steps[:, 0], np.arange(len(shared)))
+    width = np.diff(steps[:, 1], prepend=0)
+    width[first] = steps[first, 1]
+    cells = []
+    for (owner, shingle, _), last in zip(sides, np.split(place.ravel(), [len(sides[0][0])])):
+        n = last - first[shingle] + 1
+        column = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[shingle], n)
+        order = np.argsort(column, kind="stable")
+        cells.append((np.repeat(owner, n)[order], column[order]))
+    common = np.zeros((len(a), len(b)))
+    for at in range(0, len(steps), _COLUMNS):
+        parts = []
+        for sets, (owner, column) in zip((a, b), cells):
+            here = slice(*np.searchsorted(column, (at, at + _COLUMNS)))
+            part = np.zeros((len(sets), min(_COLUMNS, len(steps) - at)))
+            part[owner[here], column[here] - at] = 1
+            parts.append(part)
+        common += (parts[0] * width[at : at + _COLUMNS]) @ parts[1].T
+    size_a, size_b = (np.array([x[1].sum() for x in sets], float) for sets in (a, b))
+    return common / np.maximum(1, size_a[:, None] + size_b - common)
+
+
 @F.pandas_udf(StructType().add("content", BinaryType()).add("bands", ArrayType(LongType())))
 def _signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """A digest of each text's multiset and its band hashes; both NULL without any word."""
@@ -174,6 +218,60 @@ def _pairs(members: DataFrame) -> DataFrame:
     return pairs.distinct().select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b"))
 
 
+def _spanning(links: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """As many of the links as connect what all of them connect."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = x = above.get(up, up)
+        return x
+
+    for a, b in links:
+        if (x := top(a)) != (y := top(b)):
+            above[x] = y
+            yield a, b
+
+
+def _links_in_large(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between the classes that are left in buckets of more than FEW members.
+
+    ``members`` has ``bucket``, ``node`` and ``label``. Members outside the
+    largest class of a bucket are its guests. Guests and all members are dealt
+    into blocks, and each block of guests is compared with each of members.
+    """
+    classes = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    homes = classes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("home"), F.sum("n").alias("n"), F.count("*").alias("classes"))
+    homes = homes.filter((F.col("n") > FEW) & (F.col("classes") > 1)).select("bucket", F.col("home.label").alias("home"))
+    apart = members.join(homes, "bucket").withColumn("guest", F.col("label") != F.col("home")).drop("home")
+    apart = apart.join(texts.select("node", F.length("text").alias("chars")), "node")
+
+    def blocks(which: Column) -> Column:
+        texts_in, chars_in = F.count(F.when(which, 1)), F.sum(F.when(which, F.col("chars")))
+        return F.ceil(F.greatest(texts_in / SIDE_TEXTS, chars_in / SIDE_CHARS, F.lit(1))).cast("int")
+
+    grid = apart.groupBy("bucket").agg(blocks(F.col("guest")).alias("rows"), blocks(F.lit(True)).alias("columns"))
+    dealt = apart.drop("chars").join(grid, "bucket")
+    row, column = F.pmod(F.xxhash64("node", F.lit(1)), "rows").cast("int"), F.pmod(F.xxhash64("node", F.lit(2)), "columns").cast("int")
+    guests = dealt.filter("guest").select("node", "label", "guest", "bucket", row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    hosts = dealt.select("node", "label", F.lit(False).alias("guest"), "bucket", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), column.alias("column"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        label, names = pd.factorize(block["label"])
+        guest = block["guest"].to_numpy(bool)
+        if guest.all() or not guest.any():
+            return pd.DataFrame({"a": [], "b": []}, dtype=object)
+        sets = [multiset(shingle_hashes(x)) for x in word_hashes(block["text"].tolist())]
+        a, b = np.flatnonzero(guest), np.flatnonzero(~guest)
+        alike = overlaps([sets[i] for i in a], [sets[i] for i in b]) >= similarity
+        x, y = np.nonzero(alike & (label[a][:, None] != label[b]))
+        found = np.unique(np.stack((label[a][x], label[b][y]), 1), axis=0)
+        links = list(_spanning(found.tolist()))
+        return pd.DataFrame({"a": [names[i] for i, _ in links], "b": [names[j] for _, j in links]}, dtype=object)
+
+    return guests.unionByName(hosts).join(texts, "node").groupBy("bucket", "row", "column").applyInPandas(compare, "a binary, b binary")
+
+
 def components(links: DataFrame, path: str) -> DataFrame:
     """Connected components of the links ``a``, ``b``: ``node`` and ``label``, its smallest node.
 
@@ -213,11 +311,16 @@ def _grouped(docs: DataFrame, text_col: str, similarity: float) -> tuple[DataFra
     texts = _written(texts.groupBy("node").agg(F.min("text").alias("text")), f"{path}/texts")
 
     labels = nodes.select("node", F.col("node").alias("label"))
-    for turn, agreeing in enumerate(ROUNDS):
-        members = nodes.join(labels, "node").select("node", "label", F.explode(_buckets(agreeing)).alias("bucket"))
-        a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-        verified = _pairs(members).join(a, "a").join(b, "b").filter(_similarity("text_a", "text_b") >= similarity)
-        links = _written(verified.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct(), f"{path}/links-{turn}")
+    for turn, agreeing in enumerate((*ROUNDS, None)):
+        buckets = F.col("bands") if agreeing is None else _buckets(agreeing)
+        members = nodes.join(labels, "node").select("node", "label", F.explode(buckets).alias("bucket"))
+        if agreeing is None:
+            links = _links_in_large(members, texts, similarity)
+        else:
+            a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+            verified = _pairs(members).join(a, "a").join(b, "b").filter(_similarity("text_a", "text_b") >= similarity)
+            links = verified.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+        links = _written(links.distinct(), f"{path}/links-{turn}")
         if not links.isEmpty():
             joined = components(links, f"{path}/classes-{turn}").toDF("label", "lower")
             labels = labels.join(joined, "label", "left").select("node", F.coalesce("lower", "label").alias("label"))
