@@ -46,3 +46,17 @@ def test_pages_of_a_host_share_a_wrapper(spark):
     assert {row["page_id"]: row["text"] for row in extract_text(pages).collect()} == expected
     assert infer_wrappers(pages).count() == 3
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_what_only_copies_of_a_page_share_stays(spark):
+    """Made-up pages: three copies of one article among few or many other pages of the host."""
+    rows, expected = [], {}
+    for name, others in (("few", 2), ("many", 12)):
+        copied = "<section>quoted</section>"
+        for i in range(others + 3):
+            copy = i < 3
+            title = "copied" if copy else f"T{i}"
+            rows.append((len(rows), f"https://{name}.example.com/{i}", page(title, [f"text of {title}"], extra=copied if copy else "")))
+            expected[len(rows) - 1] = "\n".join(["quoted"] * copy + [title, f"text of {title}"])
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {row["page_id"]: row["text"] for row in extract_text(pages).collect()} == expected

@@ -5,8 +5,9 @@ of a host's pages are aligned one after the other into a wrapper, a regular
 expression without unions: blocks that differ in their text become slots, blocks
 that some pages lack become optional, and runs of the same blocks become repeated
 groups. What the wrapper says about a page then complements the names of its
-tags: text that stays the same from page to page belongs to the template, and a
-repeated group of links is a menu.
+tags: text that stays the same on most of a host's different pages belongs to the
+template, and a repeated group of links is a menu. Copies of a page under other
+addresses count once, so what only they share stays.
 
 Every task aligns the pages it reads into one wrapper per host, and these partial
 wrappers are aligned in turn, so a host with a third of all pages is never
@@ -15,6 +16,7 @@ gathered in one place.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -26,7 +28,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tidemark.sources.tables import new_run_dir, table_scan
 
@@ -58,6 +60,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _LETTERS = re.compile(r"[a-z]+")
 #: Pages on which a text must be the same to count as part of the template.
 TEMPLATE_PAGES = 3
+#: Share of a host's different pages that must have such a text.
+TEMPLATE_SHARE = 0.5
 #: Longest group of blocks that is looked for when folding repetitions.
 _GROUP = 4
 #: Characters of all wrappers' findings that are sent to all executors; larger ones are joined by shuffle.
@@ -152,7 +156,7 @@ def fold(parts: list[Part]) -> list[Part]:
 
 def wrapper_of(page: Iterable[Block]) -> list[Part]:
     """The wrapper that describes a single page."""
-    return fold([Part(block.key, zlib.crc32(block.text.encode("utf-8", "replace")) or 1, 1) for block in page])
+    return fold([Part(block.key, _number(block.text), 1) for block in page])
 
 
 def align(a: list[Part], b: list[Part]) -> list[Part]:
@@ -189,13 +193,25 @@ def template_parts(wrapper: list[Part]) -> list[str]:
     return sorted({part.key for part in wrapper if part.repeated and part.key.endswith("/a")} | set(fixed))
 
 
+def _number(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace")) or 1
+
+
+def fixed_parts(page: str | None, template: Iterable[str]) -> tuple[bytes, list[str]]:
+    """A digest of a page's content without its menus, and the template's fixed texts on it."""
+    template = set(template)
+    content = [block for block in blocks(page) if not block.apart and block.key not in template]
+    digest = hashlib.blake2b("\n".join(block.text for block in content).encode("utf-8", "replace"), digest_size=16).digest()
+    return digest, sorted({f"{block.key} {_number(block.text)}" for block in content} & template)
+
+
 def main_text(page: str | None, template: Iterable[str] = ()) -> str:
     """The article's blocks, one a line; without an article, all that isn't template."""
     content = [block for block in blocks(page) if not block.apart]
     if any(block.main for block in content):
         content = [block for block in content if block.main]
     elif template := set(template):
-        numbered = ((block, zlib.crc32(block.text.encode("utf-8", "replace")) or 1) for block in content)
+        numbered = ((block, _number(block.text)) for block in content)
         content = [block for block, number in numbered if block.key not in template and f"{block.key} {number}" not in template]
     return "\n".join(block.text for block in content)
 
@@ -230,6 +246,27 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     return salted.groupBy("host").applyInPandas(of_group, schema)
 
 
+def _widespread(joined: DataFrame, templates: DataFrame) -> DataFrame:
+    """``templates`` with only those fixed texts that enough different pages of the host have.
+
+    ``joined`` has each page in ``__html`` with its host's ``__host`` and ``__template``.
+    """
+
+    @F.pandas_udf(StructType().add("page", BinaryType()).add("fixed", ArrayType(StringType())))
+    def seen(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for documents, found in rows:
+            parts = [fixed_parts(page, t.split("\n")) for page, t in zip(documents, found)]
+            yield pd.DataFrame({"page": [p for p, _ in parts], "fixed": [f for _, f in parts]}, dtype=object)
+
+    different = joined.select("__host", seen("__html", "__template").alias("seen")).select("__host", "seen.*").dropDuplicates(["__host", "page"])
+    # every page also has the empty text, which counts them all
+    counts = different.select("__host", F.explode(F.concat("fixed", F.array(F.lit("")))).alias("part")).groupBy("__host", "part").agg(F.count("*").alias("n"))
+    totals = counts.filter("part = ''").select("__host", F.greatest(F.lit(TEMPLATE_PAGES), F.col("n") * TEMPLATE_SHARE).alias("least"))
+    fixed = counts.filter("part <> ''").join(totals, "__host").filter("n >= least").groupBy("__host").agg(F.collect_list("part").alias("fixed"))
+    menus = F.filter(F.split("__template", "\n"), lambda part: ~part.contains(" "))
+    return templates.join(fixed, "__host", "left").select("__host", F.concat_ws("\n", menus, "fixed").alias("__template"))
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``id_col``, ``url_col`` and ``text``.
 
@@ -249,13 +286,17 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     path = new_run_dir(spark, "wrappers")
     infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("__host"), found("wrapper").alias("__template")).write.parquet(path)
-    templates = spark.read.parquet(path).filter("__template <> ''")
-    size = templates.agg(F.sum(F.length("__template") + F.length("__host") + 32)).first()[0] or 0
-    if size <= BROADCAST_CHARS:
-        templates = F.broadcast(templates)
     rows = pages.select(id_col, url_col, F.col(html_col).alias("__html")).withColumn("__of", host(url_col))
-    joined = rows.join(templates, F.col("__of") == F.col("__host"), "left")
-    return joined.select(id_col, url_col, texts("__html", "__template").alias("text"))
+
+    def joined(path: str, how: str) -> DataFrame:
+        templates = spark.read.parquet(path).filter("__template <> ''")
+        size = templates.agg(F.sum(F.length("__template") + F.length("__host") + 32)).first()[0] or 0
+        if size <= BROADCAST_CHARS:
+            templates = F.broadcast(templates)
+        return rows.join(templates, F.col("__of") == F.col("__host"), how)
+
+    _widespread(joined(path, "inner"), spark.read.parquet(path)).write.parquet(f"{path}-widespread")
+    return joined(f"{path}-widespread", "left").select(id_col, url_col, texts("__html", "__template").alias("text"))
 
 
 def extract_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
