@@ -59,6 +59,7 @@ def latest_per_key(
     order_col: str,
     tiebreak: Sequence[str] | None = None,
     null_keys: str = "group",
+    count_col: str | None = None,
 ) -> DataFrame:
     """Keep the newest whole row per key.
 
@@ -69,7 +70,8 @@ def latest_per_key(
 
     ``null_keys="group"`` makes all rows with a NULL key one group, as a
     ``GROUP BY`` does; ``null_keys="keep"`` passes every NULL-key row through
-    unchanged, as a load that can never match a NULL key does.
+    unchanged, as a load that can never match a NULL key does. ``count_col`` adds
+    the number of rows that each kept row stands for.
     """
     keys = _as_list(keys)
     columns = df.columns
@@ -87,11 +89,14 @@ def latest_per_key(
     elif null_keys != "group":
         raise ValueError(f"null_keys must be 'group' or 'keep', not {null_keys!r}")
 
-    best = keyed.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
+    counts = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    best = keyed.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"), *counts)
     picked = best.select(
         *[F.col(k) for k in keys],
         *[F.col(f"_best.f{i}").alias(c) for i, c in enumerate(ordered)],
-    ).select(*columns)
+        *([count_col] if count_col else []),
+    ).select(*columns, *([count_col] if count_col else []))
     if null_keys == "keep":
-        picked = picked.unionByName(df.where(any_null(keys)))
+        unkeyed = df.where(any_null(keys))
+        picked = picked.unionByName(unkeyed.withColumn(count_col, F.lit(1).cast("bigint")) if count_col else unkeyed)
     return picked

@@ -111,6 +111,30 @@ def merge_upsert(target: DataFrame, changes: DataFrame, keys: str | Sequence[str
     return kept.unionByName(aligned)
 
 
+#: Columns that a load adds to its rows: its number, and whether the row's key was deleted.
+LOAD, DELETED = "_load", "_deleted"
+
+
+def current_rows(oldest: DataFrame, newer: DataFrame | None, keys: str | Sequence[str]) -> DataFrame:
+    """The current rows of a table that is kept as numbered loads, with their column ``_load``.
+
+    Every load has one row per non-NULL key, and the last load that has a key
+    wins; with ``_deleted`` set there, the key is gone. NULL-key rows all stay.
+    Columns that a load lacks are NULL in its rows. Only the newer loads are
+    grouped by key; the oldest one, usually by far the largest, is merely rid of
+    their keys, and as long as these are few it isn't shuffled.
+    """
+    keys = _as_list(keys)
+    rows = oldest
+    if newer is not None:
+        latest = latest_per_key(newer, keys, LOAD, null_keys="keep")
+        replaced = newer.where(~any_null(keys)).select(*keys).distinct()
+        rows = oldest.join(replaced, keys, "left_anti").unionByName(latest, allowMissingColumns=True)
+    if DELETED in rows.columns:
+        rows = rows.where(~F.coalesce(DELETED, F.lit(False))).drop(DELETED)
+    return rows
+
+
 def high_watermark(df: DataFrame, watermark_col: str) -> DataFrame:
     """One row: the largest watermark (NULL only if none) and how many rows carry one."""
     return df.agg(

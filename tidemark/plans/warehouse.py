@@ -6,12 +6,14 @@ Layout under a warehouse root (any Hadoop-compatible path):
   ``target_path`` (the folder of the load that set the mark) and ``run_id``.
   The current state is the newest row per (source, target); each commit is a
   small file in its own folder, so loads of one tier can commit side by side.
-* ``bronze/<target>/<token>/`` - the batch of one load, written once. Row count
-  and new mark derive from this one copy, so a row arriving in the source during
-  a load can never raise the mark without being loaded. A load writes its batch
-  and nothing else, however large the table has grown; the current row of each
-  key is picked when the table is read, from the loads that the control history
-  names. ``compact`` replaces them by one when reading has become slow.
+* ``bronze/<target>/<token>/`` - the batch of one load, written once, with the
+  newest row of each key. Row count and new mark derive from this one copy, so a
+  row arriving in the source during a load can never raise the mark without being
+  loaded. A load writes its batch and nothing else, however large the table has
+  grown. Readers take the loads that the control history names, the newer ones
+  first; columns that the source has gained since are NULL in the older ones.
+  Keys deleted at the source are loads too, of rows that say so. ``compact``
+  replaces all loads by one when reading has become slow.
 * ``silver/<table>/`` and ``gold/<table>/`` - rebuilt in place by refreshes.
 
 A load writes its data first and commits the control row second. A failure in
@@ -23,7 +25,7 @@ writer per warehouse.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -34,8 +36,11 @@ from pyspark.sql import functions as F
 from tidemark.operators.cleaning import latest_per_key
 from tidemark.operators.incremental import (
     CONTROL_COLUMNS,
+    DELETED,
+    LOAD,
     advance_watermark,
     control_current_state,
+    current_rows,
     dedupe_batch,
     high_watermark,
     incremental_scan,
@@ -69,8 +74,8 @@ HISTORY_READ_SCHEMA = (
     "primary_key string, last_loaded_ts timestamp, is_active boolean, target_path string, run_id bigint"
 )
 
-#: Number of the run that loaded a bronze row; not part of the table's own columns.
-LOAD = "_load"
+#: How many rows of the source a loaded row stands for.
+PULLED = "_pulled"
 #: Begins the folder names of compacted tables, which replace all earlier loads.
 FULL = "full-"
 
@@ -177,19 +182,22 @@ class Warehouse:
     def bronze_tables(self, with_load: bool = False) -> dict[str, DataFrame]:
         """The current rows of every loaded source, by source table.
 
-        The latest load wins per key, within a load the newest row; rows with a
-        NULL key all stay. ``with_load`` adds the run that loaded each row as
-        column ``_load``.
+        The last load wins per key; rows with a NULL key all stay. The columns
+        are those of the last load and then any that only older ones have.
+        ``with_load`` adds the run that loaded each row as column ``_load``.
         """
         paths, tables = self.load_paths(), {}
         for r in self.control_rows():
             own = paths.get((r["source_table"], r["target_table"]))
             if own:
-                loads = self.spark.read.parquet(*own)
-                keys, wm = parse_keys(r["primary_key"]), r["watermark_col"]
-                rest = [c for c in loads.columns if c not in (*keys, wm, LOAD)]
-                latest = latest_per_key(loads, keys, LOAD, [wm, *rest], null_keys="keep")
-                tables[r["source_table"]] = latest if with_load else latest.drop(LOAD)
+                oldest, newer = self.spark.read.parquet(own[0]), None
+                columns = oldest.columns
+                if len(own) > 1:
+                    newer = self.spark.read.option("mergeSchema", True).parquet(*own[1:])
+                    columns = [*self.spark.read.parquet(own[-1]).columns, *newer.columns, *columns]
+                rows = current_rows(oldest, newer, parse_keys(r["primary_key"]))
+                own_columns = [c for c in dict.fromkeys(columns) if c not in (LOAD, PULLED, DELETED)]
+                tables[r["source_table"]] = rows.select(*own_columns, *([LOAD] if with_load else []))
         return tables
 
     def bronze(self, target_table: str) -> DataFrame:
@@ -243,9 +251,9 @@ class PendingLoad:
 def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int) -> PendingLoad:
     """Pull the batch above the row's mark and write it as a new load.
 
-    Its row count and largest watermark are computed from the written copy, so
-    they describe exactly the rows that readers get. An empty batch writes
-    nothing.
+    The load holds the newest row per key and every NULL-key row. The number of
+    rows pulled and the largest watermark are computed from the written copy, so
+    they describe exactly what readers get. An empty batch writes nothing.
     """
     spark = warehouse.spark
     wm = row["watermark_col"]
@@ -257,9 +265,10 @@ def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int
         return PendingLoad(warehouse, row, base, run_id)
 
     path = warehouse.layer_path("bronze", f"{row['target_table']}/{_token()}")
-    batch.withColumn(LOAD, F.lit(run_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+    newest = latest_per_key(batch, parse_keys(row["primary_key"]), wm, null_keys="keep", count_col=PULLED)
+    newest.withColumn(LOAD, F.lit(run_id).cast("bigint")).write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(watermark_micros(written, wm)).alias("mx")).first()
+    stats = written.agg(F.sum(PULLED).alias("n"), F.max(watermark_micros(written, wm)).alias("mx")).first()
     new_mark = stats["mx"] if old_mark is None else max(old_mark, stats["mx"])
     result = LoadResult(row["source_table"], row["target_table"], row["tier"], stats["n"], old_mark, new_mark, path)
     return PendingLoad(warehouse, row, result, run_id)
@@ -296,6 +305,37 @@ def compact(warehouse: Warehouse, source_table: str) -> None:
     warehouse._write_history([dict(row, target_path=path, run_id=run_id)], "compact")
 
 
+def propagate_deletes(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Remove from bronze the rows whose key the source no longer has.
+
+    ``sources`` holds the sources to compare, whole, by name; only their keys are
+    read. Watermarks play no part, so a deleted row is found however old it is.
+    The removed keys are written as one more load that marks them as deleted, and
+    a later load can bring a key back. NULL-key rows and all marks stay. Returns
+    ``source_table``, ``row_key`` (the key as text) and ``updated_at`` (the row's
+    watermark in bronze) of the removed rows; a second run removes nothing.
+    """
+    spark, run_id = warehouse.spark, warehouse.next_run_id()
+    tables, removed = warehouse.bronze_tables(), spark.createDataFrame([], "source_table string, row_key string, updated_at timestamp")
+    rows = []
+    for r in warehouse.control_rows():
+        name = r["source_table"]
+        if name not in sources or name not in tables:
+            continue
+        keys, wm = parse_keys(r["primary_key"]), r["watermark_col"]
+        known = tables[name].select(*keys, wm).dropna(subset=keys)
+        path = warehouse.layer_path("bronze", f"{r['target_table']}/{_token()}")
+        gone = known.join(sources[name].select(*keys).distinct(), keys, "left_anti")
+        gone.withColumns({LOAD: F.lit(run_id).cast("bigint"), DELETED: F.lit(True)}).write.parquet(path)
+        gone = spark.read.parquet(path)
+        if not gone.isEmpty():
+            rows.append(dict(r, target_path=path, run_id=run_id))
+            removed = removed.unionByName(gone.select(F.lit(name).alias("source_table"), F.concat_ws(",", *keys).alias("row_key"), F.col(wm).cast("timestamp").alias("updated_at")))
+    if rows:
+        warehouse._write_history(rows, "deletes")
+    return removed
+
+
 def _active_tiers(rows: list[dict]) -> list[int]:
     return sorted({r["tier"] for r in rows if r["is_active"]})
 
@@ -305,7 +345,7 @@ def tiered_load(
     sources: SourceResolver,
     parallelism: int = 4,
     validate: bool = True,
-    tiers: list[int] | None = None,
+    tiers: Sequence[int | str] | None = None,
 ) -> list[LoadResult]:
     """Load every active source, lower tiers first.
 
@@ -313,13 +353,17 @@ def tiered_load(
     time) and all finish before the next tier starts; the marks of the
     tier's written loads are then committed together, in one
     control-history write. A failure stops the later tiers and leaves their
-    marks. With ``validate``, every active source is first checked against
-    its declared schema and nothing is written if one fails. Inactive
-    sources are never read. Asking for a tier with no active row raises
-    ``ValueError``.
+    marks. With ``validate``, the sources are first checked against their
+    declared schemas and nothing is written if one fails. ``tiers`` picks some
+    tiers only; the sources of others, like inactive ones, are then never read.
+    Asking for a tier with no active row raises ``ValueError`` before anything is
+    written.
     """
     rows = warehouse.control_rows()
-    active = [r for r in rows if r["is_active"]]
+    tiers = _active_tiers(rows) if tiers is None else sorted({int(tier) for tier in tiers})
+    active = [r for r in rows if r["is_active"] and r["tier"] in tiers]
+    if missing := set(tiers) - {r["tier"] for r in active}:
+        raise ValueError(f"no active tables found for tier {min(missing)}")
     if validate:
         report = validate_sources(warehouse.spark, active, sources, count_rows=False)
         bad = invalid_sources(report)
@@ -327,10 +371,8 @@ def tiered_load(
             raise ValueError(f"sources failed validation, nothing loaded: {sorted(bad)}")
     run_id = max(r["run_id"] for r in rows) + 1
     results: list[LoadResult] = []
-    for tier in tiers if tiers is not None else _active_tiers(rows):
+    for tier in tiers:
         tier_rows = [r for r in active if r["tier"] == tier]
-        if not tier_rows:
-            raise ValueError(f"no active tables found for tier {tier}")
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             futures = [
                 pool.submit(lambda r=r: prepare_load(warehouse, r, sources(r["source_table"]), run_id))
@@ -494,19 +536,32 @@ def refresh_warehouse(
     return out.select("layer", "table_name", "row_count")
 
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Make the silver and gold tables readable by name, such as ``gold.fact_orders``.
+def publish_tables(warehouse: Warehouse) -> DataFrame:
+    """Make the tables of all layers readable by name, such as ``gold.fact_orders``.
 
-    Creates the schemas where they are missing and points external tables of
-    the session's catalog at the warehouse's folders; the files stay where they
-    are. Call it once both layers have been refreshed.
+    Creates the schemas ``silver`` and ``gold`` and those named in the control
+    table's targets where they are missing, and points external tables of the
+    session's catalog at the warehouse. Silver and gold tables are read where they
+    lie. The current rows of each bronze table are written to a new folder first,
+    so a table that is being read keeps its files. Publishing again replaces the
+    tables; others in these schemas stay. Returns ``schema_name``, ``table_name``,
+    ``column_names`` and ``row_count`` as the named tables have them.
     """
-    spark = warehouse.spark
-    for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-        for name in names:
-            spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-            spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{warehouse.layer_path(layer, name)}'")
+    spark, bronze = warehouse.spark, warehouse.bronze_tables()
+    loaded = {r["target_table"]: bronze[r["source_table"]] for r in warehouse.control_rows() if r["source_table"] in bronze}
+    paths = {name: warehouse.layer_path("published", f"{name}/{_token()}") for name in loaded}
+    write_tables({name: (df, paths[name]) for name, df in loaded.items()})
+    paths |= {f"{layer}.{name}": warehouse.layer_path(layer, name) for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)) for name in names}
+    found = []
+    for full_name, path in paths.items():
+        schema, _, name = full_name.rpartition(".")
+        schema = schema or "bronze"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+        spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{schema}`.`{name}` USING parquet LOCATION '{path}'")
+        table = spark.table(f"`{schema}`.`{name}`")
+        found.append((schema, name, table.columns, table.count()))
+    return spark.createDataFrame(found, "schema_name string, table_name string, column_names array<string>, row_count bigint")
 
 
 def initial_load(batch: DataFrame, keys, watermark_col: str, path: str) -> bool:
@@ -545,6 +600,22 @@ def tiered_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_results_frame(spark, tiered_load(warehouse, sources))
 
 
+def load_one_tier_job(spark: SparkSession, source_dir: str, tier: int | str = 2) -> DataFrame:
+    """Load the sources of one tier; the control table afterwards, with the rows pulled from each source loaded."""
+    warehouse, sources = _fresh_warehouse(spark, source_dir, "one-tier")
+    results = tiered_load(warehouse, sources, tiers=[tier])
+    pulled = spark.createDataFrame([(r.source_table, r.target_table, r.rows_loaded) for r in results], "source_table string, target_table string, rows_loaded bigint")
+    control = warehouse.control_table().join(pulled, ["source_table", "target_table"], "left")
+    return control.select("source_table", "tier", "rows_loaded", "last_loaded_ts")
+
+
+def publish_named_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a warehouse and publish the tables of its three layers by name."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "publish"))
+    refresh_warehouse(warehouse, table_scan(spark, source_dir, "load_control"), ShopSources(spark, source_dir))
+    return publish_tables(warehouse)
+
+
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Multiset equality of two frames, computed on the cluster."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
