@@ -42,20 +42,35 @@ def test_unchanged_versions_start_no_period(spark):
     assert got == [(1, "X", 1, 3, False), (1, "Y", 3, None, True), (2, None, 1, None, True)]
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    path = str(tmp_path / "t")
-    base = spark.createDataFrame([(i, f"v{i}") for i in range(200)], "k long, v string")
-    merges.write_bucketed(base, path, ["k"], 8)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "t").iterdir() if p.is_dir()}
+def test_a_merge_writes_only_changed_rows(spark, tmp_path):
+    table = merges.KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    table.write(spark.createDataFrame([(i, f"v{i}") for i in range(200)] + [(None, "n")], "k long, v string"))
     changes = spark.createDataFrame([(5, "new")], "k long, v string")
-    merges.merge_bucketed(spark, path, changes, changes.select("k"), ["k"], 8, str(tmp_path / "stage"))
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "t").iterdir() if p.is_dir()}
-    changed = [b for b in before if before[b] != after.get(b)]
-    assert len(changed) == 1
-    got = {r["k"]: r["v"] for r in merges.read_bucketed(spark, path).collect()}
-    assert len(got) == 200 and got[5] == "new" and got[6] == "v6"
-
-
+    table.write(changes, table.next_number())
+    written = spark.read.parquet(str(tmp_path / "t")).groupBy("_load").count().collect()
+    assert {r["_load"]: r["count"] for r in written} == {0: 201, 1: 1}
+    got = {r["k"]: r["v"] for r in table.read().collect()}
+    assert len(got) == 201 and got[5] == "new" and got[6] == "v6" and table.read().columns == ["k", "v"]
+    # a key whose new row was dropped is gone, and comes back with a later row
+    table.write(changes.limit(0), 2, replaced=changes)
+    assert 5 not in {r["k"] for r in table.read().collect()}
+    table.write(changes, 3)
+    assert table.read().where("k = 5").count() == 1
+
+
+def test_a_repeated_silver_merge_adds_nothing(spark, tmp_path):
+    """A run that stops before its mark is stored is repeated as the same load."""
+    schema = "order_id long, customer_id long, order_date date, status string, updated_at timestamp"
+    rows = [(1, 1, None, "placed", _ts(1)), (2, 2, None, "placed", _ts(1)), (None, 3, None, "placed", _ts(1))]
+    silver, marks = merges.KeyedTable(spark, str(tmp_path / "silver"), ["order_id"]), str(tmp_path / "marks")
+    merges.merge_silver_orders(silver, spark.createDataFrame(rows, schema), marks)
+    rows = [(1, None, None, "placed", _ts(2)), *rows[1:], (None, 4, None, "placed", _ts(3))]
+    bronze = spark.createDataFrame(rows, schema)
+    changed = bronze.where("updated_at > '2026-01-01 12:00:00'")
+    silver.write(merges.clean_orders(changed), 1, replaced=changed)  # stopped here
+    merges.merge_silver_orders(silver, bronze, marks)
+    merges.merge_silver_orders(silver, bronze, marks)
+    assert sorted(r["customer_id"] for r in silver.read().collect()) == [2, 3, 4]
 
 
 def test_scd2_long_history_over_many_days(spark):

@@ -244,3 +244,68 @@ def test_a_load_writes_only_its_batch(spark, tmp_path):
     rows.append((None, "n2", _ts(2026, 1, 6)))
     w.tiered_load(warehouse, source)
     assert values() == ["changed", "n", "n2", "newest"]
+
+
+def _things(spark, root):
+    warehouse = w.Warehouse(spark, str(root / "wh"))
+    w.register_sources(warehouse, [w.SourceSpec("things", "bronze.things", 1, "id"), w.SourceSpec("absent", "bronze.absent", 3, "id")])
+    return warehouse
+
+
+def test_columns_that_the_source_gains_are_kept(spark, tmp_path):
+    warehouse = _things(spark, tmp_path)
+    old = spark.createDataFrame([(1, _ts(2026, 1, 1)), (2, _ts(2026, 1, 1)), (None, _ts(2026, 1, 1))], "id long, updated_at timestamp")
+    new = spark.createDataFrame([(1, "x", _ts(2026, 1, 2)), (None, "y", _ts(2026, 1, 2)), (2, "late", _ts(2026, 1, 1))], "id long, city string, updated_at timestamp")
+    w.tiered_load(warehouse, lambda _: old, tiers=[1])
+    w.tiered_load(warehouse, lambda _: new, tiers=[1])
+    for _ in range(2):
+        bronze = warehouse.bronze_for_source("things")
+        assert bronze.columns == ["id", "city", "updated_at"]
+        assert sorted(((r.id, r.city) for r in bronze.collect()), key=str) == [(1, "x"), (2, None), (None, "y"), (None, None)]
+        w.compact(warehouse, "things")
+
+
+def test_deleted_keys_leave_bronze_until_they_return(spark, tmp_path):
+    warehouse = _things(spark, tmp_path)
+    source = spark.createDataFrame([(1, "a", _ts(2026, 1, 1)), (2, "b", _ts(2026, 1, 1)), (None, "n", _ts(2026, 1, 1))], "id long, v string, updated_at timestamp")
+    w.tiered_load(warehouse, lambda _: source, tiers=[1])
+    marks = [r["_mark_us"] for r in warehouse.control_rows()]
+    left = {"things": source.where("id = 1")}
+    assert [(r.source_table, r.row_key) for r in w.propagate_deletes(warehouse, left).collect()] == [("things", "2")]
+    assert w.propagate_deletes(warehouse, left).collect() == []
+    assert sorted(r.v for r in warehouse.bronze_for_source("things").collect()) == ["a", "n"]
+    assert [r["_mark_us"] for r in warehouse.control_rows()] == marks
+    back = spark.createDataFrame([(2, "again", _ts(2026, 1, 5))], source.schema)
+    w.tiered_load(warehouse, lambda _: back, tiers=[1])
+    assert sorted(r.v for r in warehouse.bronze_for_source("things").collect()) == ["a", "again", "n"]
+
+
+def test_one_tier_needs_no_other(spark, sf_dir, tmp_path):
+    sources, read = ShopSources(spark, sf_dir), []
+
+    def resolver(name):
+        read.append(name)
+        return sources(name)
+
+    warehouse = w.Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.init_control(sources.table("load_control"))
+    with pytest.raises(ValueError):
+        w.tiered_load(warehouse, resolver, tiers=[2, 9])
+    assert warehouse.load_paths() == {}
+    w.tiered_load(warehouse, resolver, tiers=["2"])
+    assert set(read) == {"shop_orders", "shop_order_items", "shop_payments"}
+    assert {r.rows_loaded for r in w.tiered_load(warehouse, resolver, tiers=[2])} == {0}
+
+
+def test_one_tier_report(spark, sf_dir, duck):
+    assert_same_rows(w.load_one_tier_job(spark, sf_dir, "2"), duck, w.LOAD_ONE_TIER_SQL)
+
+
+def test_publishing_twice_doubles_nothing(spark, small_dir, tmp_path):
+    sources, warehouse = ShopSources(spark, small_dir), w.Warehouse(spark, str(tmp_path / "wh"))
+    counts = {(r.layer, r.table_name.rpartition(".")[2]): r.row_count for r in w.refresh_warehouse(warehouse, sources.table("load_control"), sources).collect()}
+    for _ in range(2):
+        found = {(r.schema_name, r.table_name): r for r in w.publish_tables(warehouse).collect()}
+        assert {name: r.row_count for name, r in found.items()} == counts
+    assert found["bronze", "customers"].column_names == ["customer_id", "name", "city", "updated_at"]
+    assert spark.table("bronze.orders").count() == counts["bronze", "orders"]

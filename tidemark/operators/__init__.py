@@ -19,6 +19,7 @@ from tidemark.operators.incremental import (
 )
 from tidemark.operators.modeling import (
     date_spine,
+    join_child_total,
     join_header_lines,
     lookup_attribute,
     lookup_surrogate_key,
@@ -34,6 +35,7 @@ __all__ = [
     "flag_missing",
     "high_watermark",
     "incremental_scan",
+    "join_child_total",
     "join_header_lines",
     "late_rows",
     "latest_per_key",

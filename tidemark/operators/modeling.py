@@ -47,6 +47,15 @@ def sum_by_key(
     return df.groupBy(*_as_list(keys)).agg(F.sum(measure).alias(alias or measure))
 
 
+def join_child_total(parent: DataFrame, child: DataFrame, key: str, measure: str, alias: str | None = None) -> DataFrame:
+    """Put the exact total of a child table's measure on each parent row; NULL without children.
+
+    The child is summed before the join, so several children never repeat a
+    parent. Children with a NULL key have no parent.
+    """
+    return parent.join(sum_by_key(child.where(F.col(key).isNotNull()), key, measure, alias), key, "left")
+
+
 def join_header_lines(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     """Put header columns on each line; unmatched lines and headers drop out."""
     return lines.join(headers, key, "inner")

@@ -1,11 +1,11 @@
 """Incremental maintenance of silver and gold: merges instead of rebuilds.
 
-Tables that are merged are stored partitioned, either by a hash bucket of
-their key or by order month, and a merge rewrites only the partitions it
-touches with Spark's dynamic partition overwrite. Rows of untouched partitions
-keep their files byte for byte. Because Spark cannot overwrite a table it is
-reading, the new content of the touched partitions is first written to a
-staging folder and then swapped in.
+Tables that are merged by key are kept as numbered loads (``KeyedTable``): a merge
+writes the changed rows, and marks for keys that lost theirs, and nothing else.
+Readers put the loads together. The fact is partitioned by order month, and a
+merge rewrites only the months it touches with Spark's dynamic partition
+overwrite. Because Spark cannot overwrite a table it is reading, the new content
+of these months is first written to a staging folder and then swapped in.
 
 Also here: the Type 2 customer history, one row per period in which a
 customer's cleaned name and city stayed the same.
@@ -15,12 +15,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import title_text
-from tidemark.operators.cleaning import any_null, latest_per_key
+from tidemark.functions.columns import date_key, title_text
+from tidemark.operators.cleaning import latest_per_key
+from tidemark.operators.incremental import DELETED, LOAD, current_rows, incremental_scan
 from tidemark.plans.retail import (
     ShopFrames,
     build_dim_customer,
@@ -30,13 +33,33 @@ from tidemark.plans.retail import (
 )
 from tidemark.sources.tables import ShopSources
 
-BUCKET = "bucket"
 MONTH = "order_month"
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """A stable hash bucket of the key columns (NULL keys hash too)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+class KeyedTable:
+    """A table with a key at ``path``, kept as loads in folders numbered from 0."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark, self.path, self.keys = spark, path, list(keys)
+
+    def write(self, rows: DataFrame, number: int = 0, replaced: DataFrame | None = None) -> None:
+        """Store load ``number``, in place of what an earlier attempt at it left.
+
+        ``rows`` has one row per non-NULL key. Keys of ``replaced`` without a new
+        row are removed from the table.
+        """
+        if replaced is not None:
+            gone = replaced.select(*self.keys).dropna().distinct().join(rows, self.keys, "left_anti")
+            rows = rows.unionByName(gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{LOAD}={number}")
+
+    def next_number(self) -> int:
+        return self.spark.read.parquet(self.path).agg(F.max(LOAD)).first()[0] + 1
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        loads = self.spark.read.option("mergeSchema", True).parquet(self.path)
+        return current_rows(loads.where(F.col(LOAD) == 0), loads.where(F.col(LOAD) > 0), self.keys).drop(LOAD)
 
 
 def _swap_partitions(spark: SparkSession, content: DataFrame, path: str, partition_col: str, staging: str) -> None:
@@ -76,51 +99,16 @@ def empty_partitions(spark: SparkSession, path: str, partition_col: str, values:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Store a table partitioned by a hash bucket of its key."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-def merge_bucketed(
-    spark: SparkSession,
-    path: str,
-    replacements: DataFrame,
-    removed_keys: DataFrame,
-    keys: Sequence[str],
-    buckets: int,
-    staging_root: str,
-) -> None:
-    """Remove the rows of ``removed_keys`` and add ``replacements``, rewriting
-    only the buckets involved. NULL keys never match, so NULL-key rows stay."""
-    removed = removed_keys.where(~any_null(keys)).select(*keys).distinct()
-    touched = (
-        removed.select(bucket_of(keys, buckets).alias(BUCKET))
-        .unionByName(replacements.select(bucket_of(keys, buckets).alias(BUCKET)))
-        .distinct()
-    )
-    current = spark.read.parquet(path)
-    kept = current.join(touched, BUCKET, "left_semi").join(removed, list(keys), "left_anti")
-    content = kept.unionByName(replacements.withColumn(BUCKET, bucket_of(keys, buckets)))
-    _swap_partitions(spark, content, path, BUCKET, f"{staging_root}/{uuid.uuid4().hex}")
-
-
 # ---------------------------------------------------------------- Type 1 customer dimension
 
 
-def merge_dim_customer(
-    spark: SparkSession, dim_path: str, changes: DataFrame, buckets: int, staging_root: str
-) -> None:
+def merge_dim_customer(dim: KeyedTable, changes: DataFrame) -> None:
     """Bring a stored customer dimension up to date with a batch of changed
-    customer rows: only customers in the batch are rebuilt, only their buckets
-    rewritten. A later change replaces the stored row, as a watermark load
-    replaces bronze rows; rows without a customer id are not part of it."""
+    customer rows; only these customers are built and written. A later change
+    replaces the stored row, as a watermark load replaces bronze rows; rows
+    without a customer id are not part of it."""
     batch = changes.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
-    rows = build_dim_customer(clean_customers(batch))
-    merge_bucketed(spark, dim_path, rows, batch.select("customer_id"), ["customer_id"], buckets, staging_root)
+    dim.write(build_dim_customer(clean_customers(batch)), dim.next_number())
 
 
 # ---------------------------------------------------------------- silver orders
@@ -134,38 +122,29 @@ def store_mark(spark: SparkSession, mark_path: str, mark_us: int | None) -> None
     frame.coalesce(1).write.mode("append").parquet(mark_path)
 
 
-def read_mark(spark: SparkSession, mark_path: str) -> int | None:
-    """The newest stored high mark as epoch microseconds, or None if none is stored."""
-    from pyspark.errors import AnalysisException
-
+def read_mark(spark: SparkSession, mark_path: str) -> tuple[int | None, int]:
+    """The newest stored high mark as epoch microseconds, None if none is stored, and the number of runs that stored one."""
     try:
         marks = spark.read.parquet(mark_path)
-        return marks.agg(F.max(F.unix_micros("high_mark"))).first()[0]
+        return tuple(marks.agg(F.max(F.unix_micros("high_mark")), F.count(F.lit(1))).first())
     except AnalysisException:
-        return None
+        return None, 0
 
 
-def merge_silver_orders(
-    spark: SparkSession,
-    silver_path: str,
-    bronze_orders: DataFrame,
-    mark_path: str,
-    buckets: int,
-    staging_root: str,
-) -> int | None:
+def merge_silver_orders(silver: KeyedTable, bronze_orders: DataFrame, mark_path: str) -> int | None:
     """Merge the bronze orders changed since the silver run's own stored mark.
 
     Each changed key loses its old silver row, even when its new row is
     dropped by the cleaning rules; the cleaned new rows are added. NULL-key
-    rows are never merged: new ones are added as a full rebuild would. After
+    rows are never matched: new ones are added as a full rebuild would. After
     the merge the largest bronze watermark seen is stored at ``mark_path``
-    for the next run, and returned.
+    for the next run, and returned. A run that stopped before that is repeated as
+    the same load, so nothing is added twice. The first run builds the table.
     """
-    from tidemark.operators.incremental import incremental_scan
-
-    since = read_mark(spark, mark_path)
+    spark = silver.spark
+    since, runs = read_mark(spark, mark_path)
     changed = incremental_scan(bronze_orders, "updated_at", since)
-    merge_bucketed(spark, silver_path, clean_orders(changed), changed, ["order_id"], buckets, staging_root)
+    silver.write(clean_orders(changed), runs, replaced=changed)
     new_mark = bronze_orders.agg(F.max(F.unix_micros("updated_at"))).first()[0]
     store_mark(spark, mark_path, new_mark if since is None or new_mark is None else max(since, new_mark))
     return new_mark
@@ -174,14 +153,14 @@ def merge_silver_orders(
 # ---------------------------------------------------------------- fact by month
 
 
-def _month_of_fact() -> Column:
+def _month_of(order_date_sk: Column) -> Column:
     """The order month as ``yyyyMM``; 0 without a date, so that every partition has a number."""
-    return F.coalesce(F.floor(F.col("order_date_sk") / 100), F.lit(0)).cast("int")
+    return F.coalesce(F.floor(order_date_sk / 100), F.lit(0)).cast("int")
 
 
 def write_fact_by_month(fact: DataFrame, path: str) -> None:
     """Store the fact partitioned by order month (rows without a date in month 0)."""
-    fact.withColumn(MONTH, _month_of_fact()).write.mode(
+    fact.withColumn(MONTH, _month_of(F.col("order_date_sk"))).write.mode(
         "errorifexists"
     ).partitionBy(MONTH).parquet(path)
 
@@ -213,22 +192,27 @@ def merge_fact_by_month(
 ) -> list:
     """Rewrite only the month partitions of the stored fact that the changes touch.
 
-    A month is touched when it holds, before or after the change, a fact row
-    of an affected order. The touched months (at most one per calendar month)
-    are the only values brought to the driver. The new content of those
-    months is built from the new bronze state and swapped in; a touched month
-    left without rows is emptied.
+    A month is touched when it holds a fact row of an affected order, or such an
+    order's date now falls into it. The touched months (at most one per calendar
+    month) are the only values brought to the driver. The new content of those
+    months is built from their orders alone and swapped in; a touched month left
+    without rows is emptied.
     """
     stored = spark.read.parquet(fact_path)
     orders = affected_orders(new_bronze, changes, stored)
     old_months = stored.join(orders, "order_id", "left_semi").select(MONTH)
-    model = model_from_bronze(spark, new_bronze)
-    fact = model.fact.withColumn(MONTH, _month_of_fact())
-    new_months = fact.join(orders, "order_id", "left_semi").select(MONTH)
+    dated = new_bronze.orders.withColumn(MONTH, _month_of(date_key("order_date")))
+    new_months = dated.join(orders, "order_id", "left_semi").select(MONTH)
     months = [r[MONTH] for r in old_months.unionByName(new_months).distinct().collect()]
     if not months:
         return []
-    content = fact.where(F.col(MONTH).isin(months))
+    touched = dated.where(F.col(MONTH).isin(months)).drop(MONTH)
+    ids = touched.select("order_id")
+    part = replace(
+        new_bronze, orders=touched, order_items=new_bronze.order_items.join(ids, "order_id", "left_semi"),
+        payments=new_bronze.payments.join(ids, "order_id", "left_semi"),
+    )
+    content = model_from_bronze(spark, part).fact.withColumn(MONTH, _month_of(F.col("order_date_sk")))
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     _swap_partitions(spark, content, fact_path, MONTH, staging)
     filled = {r[MONTH] for r in spark.read.parquet(staging).select(MONTH).distinct().collect()}

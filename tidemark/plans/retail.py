@@ -34,10 +34,10 @@ from tidemark.operators.cleaning import (
 from tidemark.operators.modeling import (
     date_spine,
     date_spine_between,
+    join_child_total,
     join_header_lines,
     lookup_attribute,
     lookup_surrogate_key,
-    sum_by_key,
 )
 from tidemark.plans import sql_fragments as q
 from tidemark.sources.tables import ShopSources
@@ -175,13 +175,6 @@ def build_dim_date(
     return _calendar(date_spine_between(bounds, F.col("_lo"), F.col("_hi")))
 
 
-def payment_totals(silver_payments: DataFrame) -> DataFrame:
-    """Exact payment total per non-NULL order, summed before any join."""
-    return sum_by_key(
-        silver_payments.where(F.col("order_id").isNotNull()), "order_id", "amount", "total_paid"
-    )
-
-
 def build_fact_orders(
     silver_orders: DataFrame,
     silver_order_items: DataFrame,
@@ -207,7 +200,7 @@ def build_fact_orders(
     orders = silver_orders.select("order_id", "customer_id", "order_date", "status")
     orders = lookup_surrogate_key(orders, dim_customer.where(F.col("customer_id").isNotNull()),
                                   "customer_id", "customer_sk")
-    orders = orders.join(payment_totals(silver_payments), "order_id", "left")
+    orders = join_child_total(orders, silver_payments, "order_id", "amount", "total_paid")
     orders = orders.select(
         "order_id",
         "customer_sk",

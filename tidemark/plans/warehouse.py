@@ -326,6 +326,7 @@ def propagate_deletes(warehouse: Warehouse, sources: Mapping[str, DataFrame]) ->
         known = tables[name].select(*keys, wm).dropna(subset=keys)
         path = warehouse.layer_path("bronze", f"{r['target_table']}/{_token()}")
         gone = known.join(sources[name].select(*keys).distinct(), keys, "left_anti")
+        gone = gone.select(*(F.col(f.name) if f.name in gone.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in tables[name].schema))
         gone.withColumns({LOAD: F.lit(run_id).cast("bigint"), DELETED: F.lit(True)}).write.parquet(path)
         gone = spark.read.parquet(path)
         if not gone.isEmpty():
@@ -770,6 +771,12 @@ SELECT c.tier, c.source_table, l.n AS rows_loaded, l.mx AS new_mark
 FROM load_control c JOIN ({_ACTIVE_LOADS}) l ON c.source_table = l.source_table WHERE c.is_active
 """
 
+LOAD_ONE_TIER_SQL = f"""
+SELECT c.source_table, c.tier, CASE WHEN c.tier = 2 AND c.is_active THEN l.n END AS rows_loaded,
+       CASE WHEN c.tier = 2 AND c.is_active THEN coalesce(l.mx, c.last_loaded_ts) ELSE c.last_loaded_ts END AS last_loaded_ts
+FROM load_control c LEFT JOIN ({_ACTIVE_LOADS}) l ON c.source_table = l.source_table
+"""
+
 INCREMENTAL_LOAD_TABLE_SQL = (
     "SELECT 'shop_customers' AS source_table, count(updated_at) AS rows_loaded FROM shop_customers"
 )
