@@ -233,18 +233,28 @@ def _spanning(links: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
             yield a, b
 
 
-def _links_in_large(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links_in_large(members: DataFrame, texts: DataFrame, similarity: float, path: str) -> DataFrame:
     """Links ``a``, ``b`` between the classes that are left in buckets of more than FEW members.
 
     ``members`` has ``bucket``, ``node`` and ``label``. Members outside the
-    largest class of a bucket are its guests. Guests and all members are dealt
-    into blocks, and each block of guests is compared with each of members.
+    largest class of a bucket, its home, are its guests. Buckets with the same home
+    mostly hold the same texts, as a group of copies meets in all its bands; they
+    are compared as one bucket where that takes fewer comparisons. Guests and all
+    members are dealt into blocks, and each block of guests is compared with each
+    of members.
     """
     classes = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     homes = classes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("home"), F.sum("n").alias("n"), F.count("*").alias("classes"))
-    homes = homes.filter((F.col("n") > FEW) & (F.col("classes") > 1)).select("bucket", F.col("home.label").alias("home"))
-    apart = members.join(homes, "bucket").withColumn("guest", F.col("label") != F.col("home")).drop("home")
-    apart = apart.join(texts.select("node", F.length("text").alias("chars")), "node")
+    homes = homes.filter((F.col("n") > FEW) & (F.col("classes") > 1))
+    homes = _written(homes.select("bucket", F.xxhash64("home.label").alias("family"), F.col("home.label").alias("home"), "n", (F.col("n") - F.col("home.n")).alias("guests")), f"{path}/homes")
+    guest = (F.col("label") != F.col("home")).alias("guest")
+    different = members.join(homes, "bucket").select("family", "node", guest).distinct()
+    together = different.groupBy("family").agg((F.count("*") * F.sum(F.col("guest").cast("long"))).alias("together"))
+    alone = homes.groupBy("family").agg(F.sum(F.col("n") * F.col("guests")).alias("alone"))
+    merged = alone.join(together, "family").filter("together < alone").select("family", F.lit(True).alias("merged"))
+    homes = homes.join(merged, "family", "left").select("bucket", "home", F.when(F.col("merged"), F.col("family")).otherwise(F.col("bucket")).alias("shared"))
+    apart = members.join(homes, "bucket").select(F.col("shared").alias("bucket"), "node", "label", guest).distinct()
+    apart = _written(apart.join(texts.select("node", F.length("text").alias("chars")), "node"), f"{path}/apart")
 
     def blocks(which: Column) -> Column:
         texts_in, chars_in = F.count(F.when(which, 1)), F.sum(F.when(which, F.col("chars")))
@@ -315,7 +325,7 @@ def _grouped(docs: DataFrame, text_col: str, similarity: float) -> tuple[DataFra
         buckets = F.col("bands") if agreeing is None else _buckets(agreeing)
         members = nodes.join(labels, "node").select("node", "label", F.explode(buckets).alias("bucket"))
         if agreeing is None:
-            links = _links_in_large(members, texts, similarity)
+            links = _links_in_large(members, texts, similarity, f"{path}/large")
         else:
             a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
             verified = _pairs(members).join(a, "a").join(b, "b").filter(_similarity("text_a", "text_b") >= similarity)
