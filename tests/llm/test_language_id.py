@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.language_id import drop_undetermined, identify, language_set
+from tidemark.llm.language_id import drop_undetermined, identify, language_set, proportions
 
 
 def test_held_out_documents_are_told_right(spark, sf_dir):
@@ -43,3 +43,27 @@ def test_odd_rows(spark):
     assert identify(docs.limit(0)).count() == 0
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {row["lang_pred"] for row in identify(unlabelled).collect()} == {"und"}
+    assert {row["doc_id"] for row in drop_undetermined(unlabelled).collect()} == {*range(40), None, 103}
+
+
+def test_only_letters_tell_a_language(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(9)] + [(20, "½ ² ①", None), (21, "_ 7", None), (22, "日本", None)]
+    found = {row["doc_id"]: row["lang_pred"] for row in identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert (found[20], found[21], found[22]) == ("und", "und", "en")
+
+
+def test_a_language_with_little_text_wins_nothing_by_it(spark):
+    rows = [(i, "the cat and the dog said hi to him and his child", "en") for i in range(50)] + [(60, "zq", "xx"), (61, "hi", None), (62, "child", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {row["doc_id"]: row["lang_pred"] for row in identify(docs).collect()}
+    assert (found[61], found[62]) == ("en", "en")
+
+
+def test_proportions_equal_a_fine_search():
+    """Estimated shares of two languages against the best of all shares in steps of 0.001."""
+    draw = np.random.default_rng(7)
+    words = draw.normal(-9, 2, (200, 2))
+    shares, fit = proportions(words)
+    grid = np.arange(1, 1000) / 1000
+    likelihood = np.log(np.exp(words) @ np.stack([grid, 1 - grid])).sum(0)
+    assert fit == pytest.approx(likelihood.max(), abs=0.05) and shares[0] == pytest.approx(grid[likelihood.argmax()], abs=0.05)

@@ -10,7 +10,6 @@ words better by more than what one more proportion is worth.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,11 +25,12 @@ UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 3000
 #: Hashed trigrams; two that collide share a count.
 _GRAMS = 1 << 16
+#: Trigrams of all languages together that are added to each, so that one with little text is like their average.
+_SHARED = 1000
 _STEPS = 12
 #: Words that are weighed at a time.
 _PART_BYTES = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _CODES = np.zeros(256, np.uint32)
 _CODES[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = np.arange(1, 155)
 
@@ -47,6 +47,10 @@ def trigrams(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], np.flatnonzero(begins[inside])
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _parts(text: str) -> Iterator[bytes]:
     """The text in lower case, cut at spaces into parts of about _PART_BYTES."""
     data, at = text.lower().encode("utf-8", "replace"), 0
@@ -89,12 +93,13 @@ class LanguageModel:
 
     def __init__(self, languages: Sequence[str], counts: np.ndarray):
         self.languages = list(languages)
-        smoothed = counts.astype(np.float64) + 0.5
+        together = counts.sum(axis=0) + 0.5
+        smoothed = counts + _SHARED * together / together.sum()
         self.table = np.ascontiguousarray(np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T.astype(np.float32))
 
     def mixture(self, text: str | None) -> list[tuple[str, float]]:
         """The languages of a text with their shares, largest first; none without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return []
         words = []
         for part in _parts(text):
@@ -108,18 +113,19 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on about ``documents`` rows of each language, drawn by a hash of the text.
+    """Fit on about ``documents`` different texts of each language, drawn by a hash.
 
     Rows without text or language are left out. Without any row the model knows
     no language.
     """
     usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((0, _GRAMS)))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, documents / sizes[lang])))
     drawn = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    drawn = drawn.groupBy("lang", F.xxhash64("text")).agg(F.first("text").alias("text")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = {lang: np.zeros(_GRAMS, np.int64) for lang in languages}
@@ -179,8 +185,15 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
 
 
 def drop_undetermined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the documents whose language can't be told, columns unchanged."""
+    """``docs`` without the documents whose language can't be told, columns unchanged.
+
+    Those are documents whose text is NULL or has no letter. Where no document
+    has a label there is no language to learn, and all that have a letter stay.
+    Repeated rows all stay.
+    """
     model = fit(docs.filter(~held_out(id_col)), text_col, lang_col)
+    if not model.languages:
+        model = LanguageModel(["any"], np.zeros((1, _GRAMS)))
     return docs.filter(F.size(languages_of(docs.sparkSession, model, F.col(text_col))) > 0)
 
 
