@@ -1,5 +1,6 @@
 import html as entities
 import random
+import time
 
 from tidemark.llm.html_text import align, blocks, expression, extract_text, infer_wrappers, main_text, template_parts, wrapper_of
 
@@ -60,3 +61,28 @@ def test_what_only_copies_of_a_page_share_stays(spark):
             expected[len(rows) - 1] = "\n".join(["quoted"] * copy + [title, f"text of {title}"])
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {row["page_id"]: row["text"] for row in extract_text(pages).collect()} == expected
+
+
+def test_names_that_only_contain_a_telling_word():
+    for element in ('<main class="has-sidebar">', '<div class="content with-sidebar">', '<article class="post social-history">', '<form id=f><article>'):
+        assert main_text(f"<nav>menu</nav>{element}<p>text</p><p class='share-price'>12</p>") == "text\n12", element
+    for name in ("sidebar", "left-sidebar", "site_footer", "x share-buttons", "cookie-notice", "comment-list"):
+        assert main_text(f"<article><p>text</p><div class='{name}'>gone</div></article>") == "text", name
+    assert main_text("<article>a<article class=comment>b</article></article><aside><article>teaser</article></aside>") == "a"
+
+
+def test_open_tags_take_linear_time():
+    for piece in ("<script ", "<a ", "<a '", '<p class="', "</script", "<!", "<script></script", "<"):
+        begun = time.process_time()
+        blocks(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - begun < 5, piece
+
+
+def test_a_notice_inside_the_article_is_told_by_the_wrapper_alone(spark):
+    """Made-up pages whose articles all end with the same words, in an element without any name."""
+    def article(i):
+        return f"<article><h1>T{i}</h1><p>text {i}</p><ul><li><a href=x>source {i}</a><li><a href=y>other {i}</a></ul><section>Read us daily</section></article>"
+
+    pages = spark.createDataFrame([(i, "https://a.example.com", article(i)) for i in range(8)], "page_id long, url string, html string")
+    assert {row["page_id"]: row["text"] for row in extract_text(pages).collect()} == {i: f"T{i}\ntext {i}\nsource {i}\nother {i}" for i in range(8)}
+    assert main_text(article(1)).endswith("Read us daily")

@@ -34,12 +34,13 @@ from tidemark.sources.tables import new_run_dir, table_scan
 
 #: Elements whose text is never part of the article.
 _APART = set("head nav footer aside form button select dialog noscript template iframe svg object menu".split())
-#: Words in class, id or role that mark such elements.
+#: Names in class, id or role that mark such elements, alone or joined with each other and with _PLACES.
 _APART_WORDS = set(
     "ad ads advert adverts advertisement sponsored promo menu nav navbar navigation breadcrumb breadcrumbs sidebar "
     "footer cookie cookies consent notice banner popup modal newsletter subscribe share social related "
     "comment comments replies complementary contentinfo".split()
 )
+_PLACES = set("site page top bottom left right bar box list links buttons button area container wrapper widget section global primary secondary".split())
 #: Elements that introduce the page when outside the article, and the article when inside.
 _HEADERS = {"header", "masthead"}
 _MAIN = {"article", "main"}
@@ -49,11 +50,13 @@ _BLOCKS = _MAIN | _APART | _HEADERS | set(
     "blockquote pre figure figcaption address details summary hr fieldset center hgroup search title".split()
 )
 _EMPTY = {"hr"}
+#: No part looks beyond the next "<" for an end that may be missing, so long runs of open tags take no longer than others.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea)\b[^>]*>.*?(?:</\1\s*[^>]*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*>",
+    rf"|<(script|style|textarea)\b{_ATTRIBUTES}>.*?(?:</\1\b[^<>]*+>?|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*)({_ATTRIBUTES})>"
+    r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*+>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -68,6 +71,15 @@ _GROUP = 4
 BROADCAST_CHARS = 32_000_000
 
 
+def names_apart(names: Iterable[str]) -> bool:
+    """Whether a whole name says that an element is no content: ``cookie-notice`` does, ``has-sidebar`` doesn't."""
+    for name in names:
+        words = set(_LETTERS.findall(name))
+        if words & _APART_WORDS and words <= _APART_WORDS | _PLACES:
+            return True
+    return False
+
+
 class Block(NamedTuple):
     """A text block: the tags around it, its text, and where it stands."""
 
@@ -78,9 +90,13 @@ class Block(NamedTuple):
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The text blocks of a page in order, white space inside each turned into one space."""
+    """The text blocks of a page in order, white space inside each turned into one space.
+
+    A form around the article, as some sites put it around the whole page, and
+    whatever is around a ``main`` element, doesn't set its text apart.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, apart, main
+    stack: list[tuple[str, str, str, bool]] = []  # tag, path, what sets it apart, main
     text: list[str] = []
     linked = 0  # characters inside links
     link = False
@@ -89,8 +105,8 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal text, linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            _, path, apart, main = stack[-1] if stack else ("", "", False, False)
-            found.append(Block(path + "/a" * (2 * linked > len(words)), words, apart, main))
+            _, path, apart, main = stack[-1] if stack else ("", "", "", False)
+            found.append(Block(path + "/a" * (2 * linked > len(words)), words, bool(apart), main))
         text, linked = [], 0
 
     at = 0
@@ -114,11 +130,14 @@ def blocks(page: str | None) -> list[Block]:
             elif tag not in _EMPTY:
                 if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and stack and stack[-1][0] == tag:
                     stack.pop()  # its end was left out
-                _, path, apart, main = stack[-1] if stack else ("", "", False, False)
-                names = {word for name in _NAMES.findall(token[4]) for word in _LETTERS.findall("".join(name).lower())} if token[4] else set()
-                main = main or tag in _MAIN or "main" in names and tag != "body"
-                apart = apart or tag in _APART or not main and bool(_HEADERS & (names | {tag}))
-                apart = apart or tag not in ("html", "body") and not _APART_WORDS.isdisjoint(names)
+                _, path, apart, main = stack[-1] if stack else ("", "", "", False)
+                whole = " ".join("".join(name) for name in _NAMES.findall(token[4])).lower().split() if token[4] else []
+                names = {word for name in whole for word in _LETTERS.findall(name)}
+                if tag == "main" or tag == "article" and apart == "form":
+                    apart = ""
+                main = main or tag in _MAIN or "main" in whole and tag != "body"
+                if not apart and (tag in _APART or not main and bool(_HEADERS & {*whole, tag}) or tag not in ("html", "body") and names_apart(whole)):
+                    apart = tag
                 stack.append((tag, f"{path}/{tag}{'.' * bool(names)}{min(names, default='')}", apart, main))
     text.append(page[at:])
     flush()
@@ -206,13 +225,18 @@ def fixed_parts(page: str | None, template: Iterable[str]) -> tuple[bytes, list[
 
 
 def main_text(page: str | None, template: Iterable[str] = ()) -> str:
-    """The article's blocks, one a line; without an article, all that isn't template."""
-    content = [block for block in blocks(page) if not block.apart]
+    """The article's blocks, one a line; without an article, all blocks that aren't apart.
+
+    The template's fixed texts are left out of both. Its menus are left out where
+    no element names the article: inside one, links in a row are content.
+    """
+    content, template = [block for block in blocks(page) if not block.apart], set(template)
     if any(block.main for block in content):
         content = [block for block in content if block.main]
-    elif template := set(template):
-        numbered = ((block, _number(block.text)) for block in content)
-        content = [block for block, number in numbered if block.key not in template and f"{block.key} {number}" not in template]
+    else:
+        content = [block for block in content if block.key not in template]
+    if template:
+        content = [block for block in content if f"{block.key} {_number(block.text)}" not in template]
     return "\n".join(block.text for block in content)
 
 
