@@ -3,6 +3,9 @@
 The stages run one after the other. Each is written as Parquet under the shared
 working folder and read again by the next, so a lost executor costs at most part
 of one stage.
+
+Repeated rows count as documents of their own until a deduplication keeps one of
+them. Columns other than ``doc_id``, ``text`` and ``lang`` are passed on as they are.
 """
 
 from __future__ import annotations
@@ -14,28 +17,50 @@ from tidemark.llm.vocabulary import tokenizer_path
 from tidemark.sources.tables import new_run_dir, table_scan
 
 
+#: Texts that are handed to Python at a time; some are very long, and a task holds a whole batch.
+BATCH_TEXTS = 1000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Bound what Python workers hold. The setting stays with the session, as stages run when they are written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose language can be told: NULL texts and texts without a letter go.
+
+    Where no document has a language label, all with a letter stay.
+    """
+    _in_small_batches(spark)
     return language_id.drop_undetermined(docs)
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, the one with the largest id; NULL and empty texts are equal."""
     return exact_dedup.drop_copies(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Texts without any word resemble nothing and all stay.
+    """
+    _in_small_batches(spark)
     return near_dedup.keep_one_of_each(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; NULL and empty texts contain none."""
+    _in_small_batches(spark)
     return decontamination.drop_leaks(docs, table_scan(spark, source_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and places in the sequences."""
+    """The pieces of all documents, with their token ids and places in the sequences.
+
+    A NULL or empty text is a piece of its end mark alone.
+    """
+    _in_small_batches(spark)
     return packing.pack(docs, tokenizer_path("word_bpe_49k.json"))
 
 
