@@ -21,9 +21,15 @@ from tidemark.sources.tables import new_run_dir, table_scan
 BATCH_TEXTS = 1000
 
 
-def _in_small_batches(spark: SparkSession) -> None:
-    """Bound what Python workers hold. The setting stays with the session, as stages run when they are written."""
+def _bound_resources(spark: SparkSession) -> None:
+    """Bound what Python workers hold and what shuffles leave on disk.
+
+    All results are written as tables, so the shuffle files of a written table are
+    no longer needed. The settings stay with the session, as stages run when they
+    are written.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,12 +37,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
     Where no document has a language label, all with a letter stay.
     """
-    _in_small_batches(spark)
+    _bound_resources(spark)
     return language_id.drop_undetermined(docs)
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each text, the one with the largest id; NULL and empty texts are equal."""
+    _bound_resources(spark)
     return exact_dedup.drop_copies(docs)
 
 
@@ -45,13 +52,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str
 
     Texts without any word resemble nothing and all stay.
     """
-    _in_small_batches(spark)
+    _bound_resources(spark)
     return near_dedup.keep_one_of_each(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that contain no benchmark item; NULL and empty texts contain none."""
-    _in_small_batches(spark)
+    _bound_resources(spark)
     return decontamination.drop_leaks(docs, table_scan(spark, source_dir, "benchmark"))
 
 
@@ -60,7 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
     A NULL or empty text is a piece of its end mark alone.
     """
-    _in_small_batches(spark)
+    _bound_resources(spark)
     return packing.pack(docs, tokenizer_path("word_bpe_49k.json"))
 
 
