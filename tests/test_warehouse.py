@@ -280,6 +280,29 @@ def test_deleted_keys_leave_bronze_until_they_return(spark, tmp_path):
     assert sorted(r.v for r in warehouse.bronze_for_source("things").collect()) == ["a", "again", "n"]
 
 
+def test_rows_that_came_late_are_repaired_once(spark, tmp_path):
+    warehouse, schema = _things(spark, tmp_path), "id long, v string, updated_at timestamp"
+    first = spark.createDataFrame(
+        [(1, "old", _ts(2026, 1, 1)), (2, "newest", _ts(2026, 1, 9)), (None, "n", _ts(2026, 1, 1))], schema
+    )
+    w.tiered_load(warehouse, lambda _: first, tiers=[1])
+    marks = [r["_mark_us"] for r in warehouse.control_rows()]
+    late = spark.createDataFrame(
+        [(1, "new", _ts(2026, 1, 5)), (2, "older", _ts(2026, 1, 5)), (3, "added", _ts(2026, 1, 5)), (4, "no time", None),
+         (None, "n", _ts(2026, 1, 1)), (None, "m", _ts(2026, 1, 5)), (None, "m", _ts(2026, 1, 5))], schema
+    )
+    whole = {"things": first.unionByName(late)}
+    repaired = [(r.row_key, r.replaced_updated_at is not None) for r in w.repair_missed(warehouse, whole).collect()]
+    assert sorted(repaired, key=str) == [("1", True), ("3", False), (None, False), (None, False), (None, False)]
+    for _ in range(2):
+        bronze = warehouse.bronze_for_source("things")
+        assert bronze.columns == ["id", "v", "updated_at"]
+        assert sorted(r.v for r in bronze.collect()) == ["added", "m", "m", "n", "n", "new", "newest"]
+        assert w.repair_missed(warehouse, whole).collect() == []
+        w.compact(warehouse, "things")
+    assert [r["_mark_us"] for r in warehouse.control_rows()] == marks
+
+
 def test_one_tier_needs_no_other(spark, sf_dir, tmp_path):
     sources, read = ShopSources(spark, sf_dir), []
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.incremental import bronze_image
+from tidemark.plans.sql_fragments import with_bronze
 from tidemark.sources.schemas import SHOP_KEYS, SHOP_TABLE_DDL, SHOP_TABLES
 from tidemark.sources.tables import ShopSources, new_run_dir
 
@@ -154,6 +156,46 @@ def quarantine_rejected_rows(orders: DataFrame, order_items: DataFrame, payments
 # ---------------------------------------------------------------- jobs
 
 
+#: What can become of a source line on its way to the order-line fact, first reason first.
+LINE_OUTCOMES = ["never_loaded", "replaced", "bad_qty", "bad_price", "no_order", "null_customer", "in_fact"]
+
+
+def account_for_order_lines(order_items: DataFrame, bronze_orders: DataFrame) -> DataFrame:
+    """Why the order-line fact holds less than the source: lines and amount per outcome.
+
+    ``order_items`` is the source table with all its versions. Every row has the
+    first outcome of ``LINE_OUTCOMES`` that fits, so lines and amounts add up to
+    those of the source. The amount is quantity times price, 0 where either is
+    NULL. All seven outcomes are returned, with 0 where no line has them.
+
+    Replaced versions are what the loaded lines have beyond their newest ones, so
+    only totals are compared and no version is looked up.
+    """
+    value = F.coalesce(F.col("qty").cast("decimal(10,0)") * F.col("price"), F.lit(0))
+    totals = [F.count(F.lit(1)).alias("lines"), F.sum(value.cast("decimal(21,2)")).alias("amount")]
+    loaded = F.when(F.col("updated_at").isNull(), "never_loaded").otherwise("replaced")
+    source = order_items.groupBy(loaded.alias("outcome")).agg(*totals)
+
+    orders = bronze_orders.where(F.col("order_id").isNotNull()).select("order_id", F.col("customer_id").isNotNull().alias("_named"))
+    fate = (
+        F.when(~F.coalesce(F.col("qty") > 0, F.lit(False)), "bad_qty")
+        .when(~F.coalesce(F.col("price") > 0, F.lit(False)), "bad_price")
+        .when(F.col("_named").isNull(), "no_order")
+        .when(~F.col("_named"), "null_customer")
+        .otherwise("in_fact")
+    )
+    newest = bronze_image(order_items, SHOP_KEYS["shop_order_items"], "updated_at").join(orders, "order_id", "left")
+    current = newest.groupBy(fate.alias("outcome")).agg(*totals)
+    superseded = current.select(F.lit("replaced").alias("outcome"), (-F.col("lines")).alias("lines"), (-F.col("amount")).alias("amount"))
+
+    every = order_items.sparkSession.createDataFrame([(o,) for o in LINE_OUTCOMES], "outcome string")
+    found = source.unionByName(current).unionByName(superseded)
+    return every.join(found, "outcome", "left").groupBy("outcome").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(32,2)").alias("amount"),
+    )
+
+
 def data_quality_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = ShopSources(spark, source_dir)
     return data_quality_profile({t: src.table(t) for t in SHOP_TABLES})
@@ -175,6 +217,12 @@ def quarantine_rejected_rows_job(spark: SparkSession, source_dir: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def account_for_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every order line of ``source_dir``."""
+    src = ShopSources(spark, source_dir)
+    return account_for_order_lines(src.table("shop_order_items"), src.bronze("shop_orders"))
+
+
 # ---------------------------------------------------------------- expected SQL
 
 
@@ -220,3 +268,20 @@ FROM shop_order_items WHERE qty IS NULL OR qty <= 0 OR price IS NULL OR price <=
 UNION ALL
 SELECT 'shop_payments', payment_id, 'bad_amount' FROM shop_payments WHERE amount IS NULL OR amount <= 0
 """
+
+ACCOUNT_FOR_ORDER_LINES_SQL = with_bronze(
+    ["shop_orders", "shop_order_items"],
+    """SELECT o.outcome, count(l.outcome) AS lines, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(32,2)) AS amount
+FROM (VALUES ('never_loaded'), ('replaced'), ('bad_qty'), ('bad_price'), ('no_order'), ('null_customer'), ('in_fact')) o(outcome)
+LEFT JOIN (
+  SELECT 'never_loaded' AS outcome, coalesce(qty * price, 0) AS amount FROM shop_order_items WHERE updated_at IS NULL
+  UNION ALL
+  SELECT 'replaced', coalesce(qty * price, 0)
+  FROM (SELECT * FROM shop_order_items WHERE updated_at IS NOT NULL EXCEPT ALL SELECT * FROM b_order_items)
+  UNION ALL
+  SELECT CASE WHEN qty IS NULL OR qty <= 0 THEN 'bad_qty' WHEN price IS NULL OR price <= 0 THEN 'bad_price'
+              WHEN b.order_id IS NULL THEN 'no_order' WHEN b.customer_id IS NULL THEN 'null_customer'
+              ELSE 'in_fact' END, coalesce(qty * price, 0)
+  FROM b_order_items i LEFT JOIN b_orders b ON i.order_id = b.order_id
+) l ON o.outcome = l.outcome GROUP BY 1""",
+)

@@ -33,7 +33,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.cleaning import latest_per_key
+from tidemark.operators.cleaning import any_null, latest_per_key
 from tidemark.operators.incremental import (
     CONTROL_COLUMNS,
     DELETED,
@@ -76,6 +76,8 @@ HISTORY_READ_SCHEMA = (
 
 #: How many rows of the source a loaded row stands for.
 PULLED = "_pulled"
+#: The watermark of the row that a repaired row replaced.
+REPLACED = "_replaced"
 #: Begins the folder names of compacted tables, which replace all earlier loads.
 FULL = "full-"
 
@@ -196,7 +198,7 @@ class Warehouse:
                     newer = self.spark.read.option("mergeSchema", True).parquet(*own[1:])
                     columns = [*self.spark.read.parquet(own[-1]).columns, *newer.columns, *columns]
                 rows = current_rows(oldest, newer, parse_keys(r["primary_key"]))
-                own_columns = [c for c in dict.fromkeys(columns) if c not in (LOAD, PULLED, DELETED)]
+                own_columns = [c for c in dict.fromkeys(columns) if c not in (LOAD, PULLED, DELETED, REPLACED)]
                 tables[r["source_table"]] = rows.select(*own_columns, *([LOAD] if with_load else []))
         return tables
 
@@ -337,6 +339,57 @@ def propagate_deletes(warehouse: Warehouse, sources: Mapping[str, DataFrame]) ->
     return removed
 
 
+def _missed_rows(bronze: DataFrame, source: DataFrame, keys: Sequence[str], watermark_col: str) -> DataFrame:
+    """The rows that bronze lacks against one load of the whole source, with ``_replaced``."""
+    image = latest_per_key(source.where(F.col(watermark_col).isNotNull()), keys, watermark_col, null_keys="keep")
+    shared = [c for c in image.columns if c in bronze.columns]
+    mark = bronze.schema[watermark_col].dataType
+    own = bronze.dropna(subset=keys).select(*keys, F.struct(*shared).alias("_own"))
+    found = image.dropna(subset=keys).withColumn("_new", F.struct(*shared)).join(own, keys, "left")
+    old = F.col(f"_own.{watermark_col}")
+    differs = (F.col(watermark_col) == old) & ~F.col("_new").eqNullSafe(F.col("_own"))
+    keyed = found.where(F.col("_own").isNull() | (F.col(watermark_col) > old) | differs)
+    keyed = keyed.select(*image.columns, old.alias(REPLACED))
+    unkeyed = image.where(any_null(keys)).select(*shared).exceptAll(bronze.where(any_null(keys)).select(*shared))
+    return keyed.unionByName(unkeyed.withColumn(REPLACED, F.lit(None).cast(mark)), allowMissingColumns=True)
+
+
+def repair_missed(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Load the rows that loads by watermark skip for good, as they reached the source late.
+
+    ``sources`` holds the sources to compare, whole, by name. Bronze then has what
+    one load of the whole source gives: a missing key is added, an outdated row is
+    replaced whole, and a bronze row newer than the source's stays. NULL-key rows
+    are added as often as bronze lacks them; rows without a watermark stay out.
+    Only the repaired rows are written, as one more load per table, and all marks
+    stay. A column that bronze doesn't have yet is no reason to replace a row.
+    Returns ``source_table``, ``row_key`` (the key as text), ``updated_at`` and
+    ``replaced_updated_at`` (NULL for an added row) of the rows written.
+    """
+    spark, run_id = warehouse.spark, warehouse.next_run_id()
+    tables, rows = warehouse.bronze_tables(), []
+    repaired = spark.createDataFrame([], "source_table string, row_key string, updated_at timestamp, replaced_updated_at timestamp")
+    for r in warehouse.control_rows():
+        name = r["source_table"]
+        if name not in sources or name not in tables:
+            continue
+        keys, wm = parse_keys(r["primary_key"]), r["watermark_col"]
+        path = warehouse.layer_path("bronze", f"{r['target_table']}/{_token()}")
+        missed = _missed_rows(tables[name], sources[name], keys, wm)
+        missed.withColumn(LOAD, F.lit(run_id).cast("bigint")).write.parquet(path)
+        missed = spark.read.parquet(path)
+        if not missed.isEmpty():
+            rows.append(dict(r, target_path=path, run_id=run_id))
+            key = F.when(~any_null(keys), F.concat_ws(",", *keys))
+            repaired = repaired.unionByName(missed.select(
+                F.lit(name).alias("source_table"), key.alias("row_key"), F.col(wm).cast("timestamp").alias("updated_at"),
+                F.col(REPLACED).cast("timestamp").alias("replaced_updated_at"),
+            ))
+    if rows:
+        warehouse._write_history(rows, "repair")
+    return repaired
+
+
 def _active_tiers(rows: list[dict]) -> list[int]:
     return sorted({r["tier"] for r in rows if r["is_active"]})
 
