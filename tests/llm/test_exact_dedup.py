@@ -1,6 +1,7 @@
 import hashlib
 
-from tidemark.llm.exact_dedup import drop_copies, find_copies, grow_directory
+from tidemark.llm import exact_dedup
+from tidemark.llm.exact_dedup import TextIndex, build_index, drop_copies, find_copies, find_known, grow_directory
 
 SCHEMA = "doc_id long, text string, key string"
 
@@ -27,8 +28,24 @@ def test_one_row_of_each_text_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, "a", "l"), (3, None, None), (None, "b", "n")], key=str)
 
 
+def test_new_texts_are_looked_up_in_a_stored_index(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "HOT_COPIES", 20)
+    texts = [f"text {i % 700}" for i in range(1000)] + ["hot"] * 30 + [None]
+    old = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA)
+    _, built = build_index(old, bucket_entries=50)
+    index = TextIndex.open(spark, built.path)
+    sizes = [row["count"] for row in index.entries.groupBy("bucket").count().collect()]
+    assert len(sizes) > 10 and max(sizes) <= 50 and sum(sizes) == 702
+    new = [(1, "text 5"), (2, "text 699"), (3, "hot"), (4, "Hot"), (5, ""), (None, "text 5"), (1, "text 5"), (7, "text 700")]
+    found = find_known(spark.createDataFrame(new, "doc_id long, text string"), index).collect()
+    expected = [(1, 705, 2), (2, 699, 1), (3, 1029, 30), (4, None, None), (5, 1030, 1), (None, 705, 2), (1, 705, 2), (7, None, None)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
+    _, index = build_index(empty)
+    assert find_known(spark.createDataFrame([(1, "a", "k")], SCHEMA), index).collect() == [(1, None, None)]
     assert find_copies(empty).count() == 0
     assert drop_copies(empty).count() == 0
 
