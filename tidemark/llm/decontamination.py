@@ -1,7 +1,9 @@
 """Finding benchmark items inside documents.
 
 An item counts as contained in a document when at least ``CONTAINMENT`` of its
-different five-word shingles occur there, however long the document is. The
+different five-word shingles occur there, however long the document is. An item
+of fewer words is one shingle of its own length. In scripts that put no spaces
+between words, such as Chinese or Thai, each character counts as a word. The
 items are partitioned by size. An item's signature is the set of its shingles
 with the smallest hashes; all items of a partition have signatures of the same
 length, one more than the shingles that its largest item may miss. A document
@@ -15,6 +17,7 @@ travel to the documents and no document is moved.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,12 +34,20 @@ CONTAINMENT = 0.8
 #: Characters of item texts that are sent to the executors at a time.
 BLOCK_CHARS = 16_000_000
 _FILTER_BITS = 22
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
-def shingle_set(text: str | None) -> set[tuple[bytes, ...]]:
-    """The different five-word runs of a text."""
-    w = words(text)
-    return set(zip(*(w[k:] for k in range(SHINGLE_WORDS))))
+def spaced(text: str | None) -> str:
+    """The text with spaces around characters of scripts that use none."""
+    text = text or ""
+    return text if text.isascii() else _UNSPACED.sub(r" \1 ", text)
+
+
+def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
+    """The different runs of ``width`` words of a text."""
+    w = words(spaced(text))
+    return set(zip(*(w[k:] for k in range(width))))
 
 
 class ItemIndex:
@@ -44,40 +55,47 @@ class ItemIndex:
 
     def __init__(self, texts: Sequence[str | None], containment: float):
         self.texts, self.containment = texts, containment
-        signatures, owners = [], []
-        for item, hashes in enumerate(word_hashes(texts)):
-            if len(hashes) < SHINGLE_WORDS:
+        self.widths: list[int] = []  # words in a shingle of each item
+        signatures, owners = [np.empty(0, np.uint64)], [np.empty(0, int)]
+        for item, hashes in enumerate(word_hashes([spaced(text) for text in texts])):
+            self.widths.append(min(len(hashes), SHINGLE_WORDS))
+            if not len(hashes):
                 continue
             shingles = np.unique(shingle_hashes(hashes))
             largest = 2 ** len(shingles).bit_length() - 1  # of its partition
             signature = shingles[: largest - math.ceil(containment * largest) + 1]
             signatures.append(signature)
             owners.append(np.full(len(signature), item))
-        hashes = np.concatenate(signatures) if signatures else np.empty(0, np.uint64)
+        self.document_widths = sorted(set(self.widths) - {0})
+        hashes = np.concatenate(signatures)
         order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.owners = np.concatenate(owners)[order] if owners else np.empty(0, int)
+        self.hashes, self.owners = hashes[order], np.concatenate(owners)[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def candidates(self, shingles: np.ndarray) -> set[int]:
-        """Items that share a signature shingle with a document."""
-        hits = np.unique(shingles[self.filter[shingles >> np.uint64(64 - _FILTER_BITS)]])
-        first, last = np.searchsorted(self.hashes, hits), np.searchsorted(self.hashes, hits, "right")
-        return {int(item) for a, b in zip(first, last) for item in self.owners[a:b]}
+    def candidates(self, hashes: np.ndarray) -> set[int]:
+        """Items that share a signature shingle with a document of these words."""
+        found = set()
+        for width in self.document_widths:
+            if len(hashes) < width:
+                continue
+            shingles = shingle_hashes(hashes, width)
+            hits = np.unique(shingles[self.filter[shingles >> np.uint64(64 - _FILTER_BITS)]])
+            first, last = np.searchsorted(self.hashes, hits), np.searchsorted(self.hashes, hits, "right")
+            found |= {int(item) for a, b in zip(first, last) for item in self.owners[a:b]}
+        return found
 
     def contained(self, texts: Sequence[str | None]) -> Iterator[list[tuple[int, float]]]:
         """For each text, the items it contains and the share of their shingles."""
-        for text, hashes in zip(texts, word_hashes(texts)):
-            candidates = self.candidates(shingle_hashes(hashes)) if len(hashes) >= SHINGLE_WORDS else ()
+        for text, hashes in zip(texts, word_hashes([spaced(text) for text in texts])):
+            candidates = self.candidates(hashes)
+            there = {width: shingle_set(text, width) for width in {self.widths[item] for item in candidates}}
             found = []
-            if candidates:
-                there = shingle_set(text)
-                for item in sorted(candidates):
-                    wanted = shingle_set(self.texts[item])
-                    share = len(wanted & there) / len(wanted)
-                    if share >= self.containment:
-                        found.append((item, share))
+            for item in sorted(candidates):
+                wanted = shingle_set(self.texts[item], self.widths[item])
+                share = len(wanted & there[self.widths[item]]) / len(wanted)
+                if share >= self.containment:
+                    found.append((item, share))
             yield found
 
 
@@ -101,9 +119,10 @@ def contained_items(
     """For each block of items, a column of those that the text in column ``text`` contains.
 
     Each is an array of structs of the item's id and ``containment``, ordered as
-    the items. NULL and empty texts contain nothing; items under five words are
-    too short to tell from ordinary language and are never found; repeated items
-    are found each.
+    the items. NULL and empty texts contain nothing, and items without a word are
+    never found; repeated items are found each. An item of a few ordinary words is
+    found wherever they follow each other: leave such items out of ``benchmark``
+    where that isn't wanted.
     """
     sc = benchmark.sparkSession.sparkContext
     kind = ArrayType(StructType().add(item_id_col, benchmark.schema[item_id_col].dataType).add("containment", DoubleType()))
