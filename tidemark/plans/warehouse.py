@@ -213,6 +213,23 @@ class Warehouse:
     def bronze_for_source(self, source_table: str) -> DataFrame:
         return _bronze_reader(self)(source_table)
 
+    def loaded_since(self, run_id: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """All rows that loads after run ``run_id`` stored for the sources in ``tables``,
+        with the columns of these. Rows that only mark a key as deleted are among them,
+        NULL elsewhere."""
+        loads = self.history().where((F.col("run_id") > run_id) & F.col("target_path").isNotNull())
+        paths: dict[str, set[str]] = {}
+        for source, path in loads.select("source_table", "target_path").collect():
+            paths.setdefault(source, set()).add(path)
+        found = {}
+        for name, table in tables.items():
+            rows = self.spark.createDataFrame([], table.schema)
+            if name in paths:
+                stored = self.spark.read.option("mergeSchema", True).parquet(*sorted(paths[name]))
+                rows = rows.unionByName(stored, allowMissingColumns=True)
+            found[name] = rows.select(table.columns)
+        return found
+
 
 @dataclass
 class LoadResult:
