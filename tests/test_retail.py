@@ -102,3 +102,10 @@ def test_fact_has_one_row_per_surviving_line(spark, odd_dir):
     assert m.fact.select("order_item_id").where("order_item_id IS NOT NULL").distinct().count() == (
         surviving.select("order_item_id").where("order_item_id IS NOT NULL").distinct().count()
     )
+
+
+def test_long_surrogate_keys_are_not_shuffled(spark, sf_dir):
+    """The fact's hashed keys are computed on the finished lines, above all joins."""
+    plan = retail.build_fact_orders_job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    lines, _, joined = plan.partition("Join")
+    assert lines.count("sha2") == 2 and "sha2" not in joined

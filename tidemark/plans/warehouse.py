@@ -285,7 +285,7 @@ def prepare_load(warehouse: Warehouse, row: dict, source: DataFrame, run_id: int
 
     path = warehouse.layer_path("bronze", f"{row['target_table']}/{_token()}")
     newest = latest_per_key(batch, parse_keys(row["primary_key"]), wm, null_keys="keep", count_col=PULLED)
-    newest.withColumn(LOAD, F.lit(run_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+    newest.withColumn(LOAD, F.lit(run_id).cast("bigint")).write.mode("errorifexists").option("compression", "zstd").parquet(path)
     written = spark.read.parquet(path)
     stats = written.agg(F.sum(PULLED).alias("n"), F.max(watermark_micros(written, wm)).alias("mx")).first()
     new_mark = stats["mx"] if old_mark is None else max(old_mark, stats["mx"])
