@@ -128,6 +128,8 @@ def test_month_left_without_rows_is_emptied(spark, tmp_path):
     merges.merge_fact_by_month(spark, path, new, changes, str(tmp_path / "stage"))
     got = {r["order_month"]: r["lines"] for r in merges.fact_month_summary(spark.read.parquet(path)).collect()}
     assert got == {202601: 1, 202603: 1}
+    # the months' rows are written once, into the table itself
+    assert spark.read.parquet(str(tmp_path / "stage" / "*")).columns == ["order_id"]
 
 
 def test_dated_orders_leave_the_month_without_dates(spark, tmp_path):

@@ -4,8 +4,8 @@ Tables that are merged by key are kept as numbered loads (``KeyedTable``): a mer
 writes the changed rows, and marks for keys that lost theirs, and nothing else.
 Readers put the loads together. The fact is partitioned by order month, and a
 merge rewrites only the months it touches with Spark's dynamic partition
-overwrite. Because Spark cannot overwrite a table it is reading, the new content
-of these months is first written to a staging folder and then swapped in.
+overwrite. Their new content comes from bronze alone, so it is written straight
+into the table, which Spark changes only once all of it has been written.
 
 Also here: the Type 2 customer history, one row per period in which a
 customer's cleaned name and city stayed the same.
@@ -62,16 +62,22 @@ class KeyedTable:
         return current_rows(loads.where(F.col(LOAD) == 0), loads.where(F.col(LOAD) > 0), self.keys).drop(LOAD)
 
 
-def _swap_partitions(spark: SparkSession, content: DataFrame, path: str, partition_col: str, staging: str) -> None:
-    """Replace exactly the partitions present in ``content`` at ``path``."""
-    content.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def _last_files(spark: SparkSession, path: str, partition_col: str) -> dict[int, str]:
+    """The last file name of each partition with rows. Every write gives new names."""
+    files = spark.read.parquet(path).select(partition_col, F.col("_metadata.file_name").alias("_file"))
+    return {r[0]: r[1] for r in files.groupBy(partition_col).agg(F.max("_file")).collect()}
+
+
+def _swap_partitions(spark: SparkSession, content: DataFrame, path: str, partition_col: str) -> set[int]:
+    """Replace exactly the partitions present in ``content`` at ``path``; the others that have rows are returned.
+
+    ``content`` must not read the table.
+    """
+    before = _last_files(spark, path, partition_col)
+    writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+    writer.partitionBy(partition_col).parquet(path)
+    after = _last_files(spark, path, partition_col)
+    return {value for value, name in before.items() if after.get(value) == name}
 
 
 def empty_partitions(spark: SparkSession, path: str, partition_col: str, values: Sequence[int]) -> None:
@@ -162,7 +168,7 @@ def write_fact_by_month(fact: DataFrame, path: str) -> None:
     """Store the fact partitioned by order month (rows without a date in month 0)."""
     fact.withColumn(MONTH, _month_of(F.col("order_date_sk"))).write.mode(
         "errorifexists"
-    ).partitionBy(MONTH).parquet(path)
+    ).option("compression", "zstd").partitionBy(MONTH).parquet(path)
 
 
 def affected_orders(new: ShopFrames, changes: ShopFrames, stored: DataFrame) -> DataFrame:
@@ -196,10 +202,13 @@ def merge_fact_by_month(
     order's date now falls into it. The touched months (at most one per calendar
     month) are the only values brought to the driver. The new content of those
     months is built from their orders alone and swapped in; a touched month left
-    without rows is emptied.
+    without rows is emptied. The affected orders are kept in a new folder under
+    ``staging_root``. ``new_bronze`` must not be derived from the stored fact.
     """
     stored = spark.read.parquet(fact_path)
-    orders = affected_orders(new_bronze, changes, stored)
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
+    affected_orders(new_bronze, changes, stored).write.parquet(staging)
+    orders = spark.read.parquet(staging)
     old_months = stored.join(orders, "order_id", "left_semi").select(MONTH)
     dated = new_bronze.orders.withColumn(MONTH, _month_of(date_key("order_date")))
     new_months = dated.join(orders, "order_id", "left_semi").select(MONTH)
@@ -213,10 +222,8 @@ def merge_fact_by_month(
         payments=new_bronze.payments.join(ids, "order_id", "left_semi"),
     )
     content = model_from_bronze(spark, part).fact.withColumn(MONTH, _month_of(F.col("order_date_sk")))
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    _swap_partitions(spark, content, fact_path, MONTH, staging)
-    filled = {r[MONTH] for r in spark.read.parquet(staging).select(MONTH).distinct().collect()}
-    empty_partitions(spark, fact_path, MONTH, [m for m in months if m not in filled])
+    kept = _swap_partitions(spark, content, fact_path, MONTH)
+    empty_partitions(spark, fact_path, MONTH, [m for m in months if m in kept])
     return months
 
 
