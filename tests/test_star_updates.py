@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_literal
-from tidemark.plans.star_updates import UNITS, StarTables
+from tidemark.plans.star_updates import UNITS, StarTables, UnitTable
 from tidemark.plans.warehouse import Warehouse, propagate_deletes, refresh_gold, refresh_silver, tiered_load
 from tidemark.sources.tables import new_run_dir, table_scan
 
@@ -54,3 +54,17 @@ def test_updates_end_where_a_rebuild_does(spark, request, folder):
     customers = table_scan(spark, source_dir, "shop_customers").where("customer_id % 7 > 0")
     assert propagate_deletes(warehouse, {"shop_orders": orders, "shop_customers": customers}).count() > 0
     check_against_rebuild(star, second, star.refresh().collect())
+
+
+def test_a_changed_unit_is_stored_once(spark, tmp_path):
+    """Old and new rows of a unit lie in one place; equal rows keep their number."""
+    table = UnitTable(spark, str(tmp_path / "table"), "id")
+    schema = "id long, name string"
+    first = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    second = [(1, "a"), (1, "a"), (1, "a"), (2, "b"), (4, "e"), (5, "f"), (5, "f")]
+    for run, given in enumerate((first, second)):
+        table.update(run, lambda _, given=given: spark.createDataFrame(given, schema))
+        assert rows(table.read(run + 1), ["id", "name"]) == Counter(given)
+    changes = {(r.id, r.name): r["_times"] for r in table.changes(1).collect()}
+    assert changes == {(1, "a"): 1, (3, "c"): -1, (4, "d"): -1, (4, "e"): 1, (5, "f"): 2}
+    assert [folder.name for folder in (tmp_path / "table").iterdir()] == ["rows"]

@@ -18,10 +18,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.incremental import DELETED
 from tidemark.plans.retail import (
     build_dim_customer,
     build_dim_date,
@@ -35,8 +34,9 @@ from tidemark.plans.retail import (
 )
 from tidemark.plans.warehouse import Warehouse
 
-#: The unit of a row, the run that stored it, and how often a change added it (negative: removed it).
-UNIT, RUN, TIMES = "_unit", "_run", "_times"
+#: The unit of a row, the run that stored it, how often the table has it since then, and how often
+#: that run added it (negative: removed it).
+UNIT, RUN, COPIES, TIMES = "_unit", "_run", "_copies", "_times"
 
 #: Of each table, by layer: the unit of a row, a number computed from columns that cleaning leaves as
 #: they are. Rows without a key are spread over units by their other columns.
@@ -73,7 +73,7 @@ class UnitTable:
     def _store(self, part: str, rows: DataFrame, run: int) -> DataFrame:
         """Store a part of a run in place of what an earlier attempt left, and read it back."""
         path = f"{self.path}/{part}/{RUN}={run}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def read(self, runs: int) -> DataFrame:
@@ -81,14 +81,13 @@ class UnitTable:
         stored = self.spark.read.parquet(f"{self.path}/rows").where(F.col(RUN) < runs)
         first, later = stored.where(F.col(RUN) == 0), stored.where(F.col(RUN) > 0)
         newest = later.groupBy(UNIT).agg(F.max(RUN).alias(RUN))
-        rows = first.join(newest, UNIT, "left_anti").unionByName(later.join(newest, [UNIT, RUN], "left_semi"))
-        return rows.where(~F.col(DELETED)).drop(RUN, DELETED)
+        later = later.where(F.col(COPIES) > 0).join(newest, [UNIT, RUN], "left_semi")
+        later = later.withColumn(COPIES, F.explode(F.sequence(F.lit(1).cast("long"), COPIES)))
+        return first.join(newest, UNIT, "left_anti").unionByName(later).drop(RUN, COPIES, TIMES)
 
     def changes(self, run: int) -> DataFrame:
         """The rows that a run added or removed, with their units and ``_times``."""
-        if run == 0:
-            return self.read(1).withColumn(TIMES, F.lit(1).cast("long"))
-        return self.spark.read.parquet(f"{self.path}/changes/{RUN}={run}")
+        return self.spark.read.parquet(f"{self.path}/rows/{RUN}={run}").where(F.col(TIMES) != 0).drop(COPIES)
 
     def update(self, run: int, build: Callable[[DataFrame | None], DataFrame], units: DataFrame | None = None) -> None:
         """Store as run ``run`` what differs from the runs before it.
@@ -96,10 +95,13 @@ class UnitTable:
         ``units`` has the units that may have changed, in column ``_unit``; without
         it, all are compared. They are stored first, so that Spark knows how few
         they are and need not shuffle the tables they are looked up in. ``build``
-        gets them and returns the current rows of at least these units.
+        gets them and returns the current rows of at least these units. A unit that
+        differs is stored with its removed rows, so that one pass over old and new rows
+        finds both what the table holds now and what has changed.
         """
+        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
         if run == 0:
-            self._store("rows", self.with_unit(build(None)).withColumn(DELETED, F.lit(False)), 0)
+            self._store("rows", self.with_unit(build(None)).withColumns({COPIES: one, TIMES: one}), 0)
             return
         old = self.read(run)
         if units is None:
@@ -108,13 +110,10 @@ class UnitTable:
             units = self._store("units", units.select(UNIT).dropna().distinct(), run)
             new = self.with_unit(build(units)).join(units, UNIT, "left_semi")
             old = old.join(units, UNIT, "left_semi")
-        new = self._store("candidates", new, run)
-        signed = new.withColumn(TIMES, F.lit(1)).unionByName(old.withColumn(TIMES, F.lit(-1)))
-        changes = signed.groupBy(*new.columns).agg(F.sum(TIMES).alias(TIMES)).where(F.col(TIMES) != 0)
-        changed = self._store("changes", changes, run).select(UNIT).distinct()
-        rows = new.join(changed, UNIT, "left_semi").withColumn(DELETED, F.lit(False))
-        gone = changed.join(new, UNIT, "left_anti").withColumn(DELETED, F.lit(True))
-        self._store("rows", rows.unionByName(gone, allowMissingColumns=True), run)
+        both = new.withColumns({COPIES: one, TIMES: one}).unionByName(old.withColumns({COPIES: none, TIMES: -one}))
+        rows = both.repartition(UNIT).groupBy(*new.columns).agg(F.sum(COPIES).alias(COPIES), F.sum(TIMES).alias(TIMES))
+        differs = F.max(F.abs(TIMES)).over(Window.partitionBy(UNIT)) > 0
+        self._store("rows", rows.withColumn("_differs", differs).where("_differs").drop("_differs"), run)
 
 
 class StarTables:
